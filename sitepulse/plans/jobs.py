@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
-from sitepulse.operators import calibration, metrics, model, quality, reports, scoring
+from sitepulse.operators import approx, calibration, learn, metrics, model, quality, reports, scoring, timeseries
 from sitepulse.plans import portfolio
 from sitepulse.sources import schemas, sinks, storage
 from sitepulse.sources.feeds import load_feeds, read_feed
@@ -375,6 +375,94 @@ def scored_projects(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _scored(spark, feeds_dir)
 
 
+# --- Time series -------------------------------------------------------------------------------
+
+def task_completion_slippage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return timeseries.task_completion_slippage(f.tasks, f.task_progress_updates)
+
+
+def progress_regressions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.progress_regressions(_feed(spark, feeds_dir, "task_progress_updates"))
+
+
+def update_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.update_gaps(_feed(spark, feeds_dir, "task_progress_updates"))
+
+
+def stalled_tasks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.stalled_tasks(_feed(spark, feeds_dir, "task_progress_updates"))
+
+
+def stale_projects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return timeseries.stale_projects(f.projects, f.task_progress_updates)
+
+
+def weather_stop_streaks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.weather_stop_streaks(_feed(spark, feeds_dir, "weather_log"))
+
+
+def issue_running_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.issue_running_totals(_feed(spark, feeds_dir, "issues_ncr_rfi"))
+
+
+def completion_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.completion_forecast(_feed(spark, feeds_dir, "task_progress_updates"))
+
+
+def rainfall_anomaly_days(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.rainfall_anomaly_days(_feed(spark, feeds_dir, "weather_log"))
+
+
+def duplicate_report_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.duplicate_report_audit(_feed(spark, feeds_dir, "task_progress_updates"))
+
+
+def project_progress_curve(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return timeseries.project_progress_curve(_feed(spark, feeds_dir, "task_progress_updates"))
+
+
+# --- Approximate and sampled -------------------------------------------------------------------
+
+def approx_tasks_by_reason(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.approx_tasks_by_reason(_feed(spark, feeds_dir, "task_progress_updates"))
+
+
+def approx_slip_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return approx.approx_slip_quantiles(f.tasks, f.task_progress_updates)
+
+
+def approx_blocking_heavy_tasks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.blocking_heavy_tasks(_feed(spark, feeds_dir, "task_progress_updates"))
+
+
+def sampled_report_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.sampled_report_audit(_feed(spark, feeds_dir, "task_progress_updates"))
+
+
+# --- Learned -----------------------------------------------------------------------------------
+
+def _project_features(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return learn.project_features(f.projects, f.tasks, f.task_progress_updates, f.issues_ncr_rfi,
+                                  f.weather_log, f.task_dependencies)
+
+
+def delay_risk_classifier(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return learn.delay_risk_classifier(_project_features(spark, feeds_dir))
+
+
+def task_overrun_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return learn.task_overrun_model(f.tasks, f.task_progress_updates)
+
+
+def project_segmentation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return learn.project_segmentation(_project_features(spark, feeds_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]
 
 # Guard against typos in the label lists used above.

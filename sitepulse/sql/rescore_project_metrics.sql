@@ -1,0 +1 @@
+SELECT project_id, risk_score, risk_category FROM scored
