@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
-from sitepulse.operators import approx, calibration, learn, metrics, model, quality, reports, scoring, timeseries
+from sitepulse.operators import (approx, calibration, graph, learn, metrics, model, quality, reports, scoring,
+                                 timeseries)
 from sitepulse.plans import portfolio
 from sitepulse.sources import schemas, sinks, storage
 from sitepulse.sources.feeds import load_feeds, read_feed
@@ -463,6 +464,27 @@ def project_segmentation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return learn.project_segmentation(_project_features(spark, feeds_dir))
 
 
+# --- Dependency network ------------------------------------------------------------------------
+
+def dependency_depth(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return graph.dependency_depth(_feed(spark, feeds_dir, "task_dependencies"))
+
+
+def dependency_critical_path(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return graph.dependency_critical_path(f.tasks, f.task_dependencies)
+
+
+def dependency_cycles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return graph.dependency_cycles(_feed(spark, feeds_dir, "task_dependencies"))
+
+
+def blocked_downstream_impact(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return graph.blocked_downstream_impact(f.tasks, model.latest_task_status(f.task_progress_updates),
+                                           f.task_dependencies)
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]
 
 # Guard against typos in the label lists used above.
