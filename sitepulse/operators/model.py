@@ -159,7 +159,8 @@ def latest_order() -> list[Column]:
     """Newest first: greatest update_date, then greatest update_id, then the rest for repeatability."""
     return [F.col("update_date").desc(), F.col("update_id").desc(),
             F.col("actual_pct_complete").desc_nulls_last(), F.col("planned_pct_complete").desc_nulls_last(),
-            F.col("status_flag").asc_nulls_last(), F.col("delay_reason_code").asc_nulls_last()]
+            F.col("status_flag").desc_nulls_last(), F.col("delay_reason_code").desc_nulls_last(),
+            F.col("project_id").desc()]
 
 
 def latest_reports(updates: DataFrame) -> DataFrame:

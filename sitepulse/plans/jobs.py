@@ -20,6 +20,7 @@ from sitepulse.operators import (approx, calibration, graph, learn, metrics, mod
 from sitepulse.plans import portfolio
 from sitepulse.sources import schemas, sinks, storage
 from sitepulse.sources.feeds import load_feeds, read_feed
+from sitepulse.streaming import streams
 
 
 def _feeds(spark: SparkSession, feeds_dir: str):
@@ -485,6 +486,32 @@ def blocked_downstream_impact(spark: SparkSession, feeds_dir: str) -> DataFrame:
                                            f.task_dependencies)
 
 
+# --- Streams -----------------------------------------------------------------------------------
+
+def blocked_reports_weekly_stream(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.blocked_reports_weekly_stream(spark, feeds_dir)
+
+
+def weather_stop_alert_stream(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.weather_stop_alert_stream(spark, feeds_dir)
+
+
+def issue_intake_stream(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.issue_intake_stream(spark, feeds_dir)
+
+
+def latest_status_stream(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.latest_status_stream(spark, feeds_dir)
+
+
+def progress_stream_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.progress_stream_upsert(spark, feeds_dir)
+
+
+def project_risk_live(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.project_risk_live(spark, feeds_dir)
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]
 
 # Guard against typos in the label lists used above.

@@ -44,7 +44,7 @@ lt AS (
   SELECT * FROM (
     SELECT ud.*, row_number() OVER (PARTITION BY task_id ORDER BY update_date DESC, update_id DESC,
       actual_pct_complete DESC NULLS LAST, planned_pct_complete DESC NULLS LAST,
-      status_flag ASC NULLS LAST, delay_reason_code ASC NULLS LAST) AS rn
+      status_flag DESC NULLS LAST, delay_reason_code DESC NULLS LAST, project_id DESC) AS rn
     FROM ud) x WHERE rn = 1
 ),
 iss AS (
