@@ -57,8 +57,13 @@ def task_progress(updates: DataFrame) -> DataFrame:
 
 
 def delay_counts(updates: DataFrame) -> DataFrame:
-    """Distinct reports per project citing each known delay reason."""
-    rows = model.distinct_progress(updates)
+    """Distinct reports per project citing each known delay reason.
+
+    Only reports citing one of the four reasons can count, so the others are
+    dropped before the exact-repeat shuffle.
+    """
+    known = F.lower(L.trimmed("delay_reason_code")).isin([r.lower() for r in L.DELAY_REASONS])
+    rows = model.distinct_progress(updates.where(known))
     return rows.groupBy("project_id").agg(
         F.count_if(L.is_label("delay_reason_code", "Material Delay")).alias("material_delay_count"),
         F.count_if(L.is_label("delay_reason_code", "Labour Shortage")).alias("labour_shortage_count"),
