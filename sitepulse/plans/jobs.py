@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
-from sitepulse.operators import (approx, calibration, graph, learn, metrics, model, quality, reports, scoring,
-                                 timeseries)
+from sitepulse.operators import (approx, calibration, graph, history, learn, metrics, model, quality, reports,
+                                 scoring, timeseries)
 from sitepulse.plans import portfolio
 from sitepulse.sources import schemas, sinks, storage
 from sitepulse.sources.feeds import load_feeds, read_feed
@@ -512,6 +512,17 @@ def project_risk_live(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return streams.project_risk_live(spark, feeds_dir)
 
 
+# --- Score history -----------------------------------------------------------------------------
+
+def project_risk_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return history.project_risk_history(f.projects, f.tasks, f.task_progress_updates, f.issues_ncr_rfi, f.weather_log)
+
+
+def risk_category_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return history.risk_category_changes(project_risk_history(spark, feeds_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]
 
 # Guard against typos in the label lists used above.
