@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitepulse.sources import storage
+
+
+def _pinned(df: DataFrame) -> DataFrame:
+    """Checkpoint a range-partitioned frame so both uses below see the same partition ids."""
+    storage.ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def sequential_ids(df: DataFrame, order: list[Column | str], name: str, partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order`` without a single-partition window.
@@ -15,8 +23,7 @@ def sequential_ids(df: DataFrame, order: list[Column | str], name: str, partitio
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .withColumn("_range", F.spark_partition_id()))
+    ranged = _pinned(df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols)))
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
@@ -39,7 +46,7 @@ def rank_within_groups(df: DataFrame, group: str, order: list[Column | str], nam
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, F.col(group), *order_cols).withColumn("_range", F.spark_partition_id())
+    ranged = _pinned(df.repartitionByRange(n, F.col(group), *order_cols).withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_range", group).orderBy(*order_cols)))
     sizes = local.groupBy("_range", group).agg(F.max("_local").alias("_size"))

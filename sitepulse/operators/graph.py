@@ -53,7 +53,7 @@ def peel(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     pending = state.where(F.col("rem") > 0)
     resolved = [frontier]
     for _ in range(MAX_ROUNDS):
-        if _empty(frontier) or _empty(pending):
+        if _empty(frontier):
             break
         msgs = (frontier.join(edges, frontier["id"] == edges["src"])
                 .groupBy("dst").agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("value") + F.col("lag")).alias("_m")))
@@ -171,17 +171,22 @@ def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def dependency_cycles(dependencies: DataFrame) -> DataFrame:
     """Tasks on circular dependencies with their SCC (smallest task_id) and its size.
 
-    Nodes that peel from the front (no remaining predecessors) or the back (no
-    remaining successors) cannot be on a cycle; colouring runs only on the rest.
+    Nodes that peel from the front (no remaining predecessors) and then, among
+    the rest, from the back (no remaining successors) cannot be on a cycle;
+    colouring runs only on what is left.
     """
     e = links(dependencies)
     nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct() \
         .withColumn("weight", F.lit(0).cast("long"))
     lag0 = F.lit(0).cast("long")
-    fwd = peel(nodes, e.withColumn("lag", lag0)).where(~F.col("resolved")).select("id")
-    bwd = peel(nodes, e.select(F.col("dst").alias("src"), F.col("src").alias("dst")).withColumn("lag", lag0)) \
+    # Nodes left after peeling forward lie on or after a cycle; every path from them to a cycle
+    # stays among them, so the backward peel only needs that (small) subgraph.
+    fwd = _cut(peel(nodes, e.withColumn("lag", lag0)).where(~F.col("resolved"))
+               .select("id", F.lit(0).cast("long").alias("weight")))
+    sub = e.join(fwd.select(F.col("id").alias("src")), "src").join(fwd.select(F.col("id").alias("dst")), "dst")
+    bwd = peel(fwd, sub.select(F.col("dst").alias("src"), F.col("src").alias("dst")).withColumn("lag", lag0)) \
         .where(~F.col("resolved")).select("id")
-    core = _cut(fwd.join(bwd, "id"))
+    core = _cut(bwd)
     core_edges = e.join(core.withColumnRenamed("id", "src"), "src").join(core.withColumnRenamed("id", "dst"), "dst")
     if _empty(core):
         return e.sparkSession.createDataFrame([], "task_id bigint, component_id bigint, component_size bigint")
