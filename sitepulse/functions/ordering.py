@@ -9,9 +9,8 @@ from sitepulse.sources import storage
 
 
 def _pinned(df: DataFrame) -> DataFrame:
-    """Checkpoint a range-partitioned frame so both uses below see the same partition ids."""
-    storage.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a range-partitioned frame once so both uses below see the same partition ids."""
+    return storage.materialize(df, "ranges")
 
 
 def sequential_ids(df: DataFrame, order: list[Column | str], name: str, partitions: int | None = None) -> DataFrame:

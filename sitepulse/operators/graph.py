@@ -5,9 +5,9 @@ groups a project into one task. Every algorithm is a frontier iteration of
 DataFrame joins, one round per link of the longest chain: Kahn's topological
 peeling for depth and the critical path (nodes on or after a cycle never
 peel), min-label colouring for strongly connected components, and
-breadth-first expansion for downstream reach. Each round's state is
-checkpointed to the session's shared checkpoint folder to cut lineage, so a
-lost executor recomputes one round, not the whole loop.
+breadth-first expansion for downstream reach. Each round's state is written
+to the session's shared folder and read back to cut lineage, so a lost
+executor recomputes one round, not the whole loop.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ MAX_ROUNDS = 100000
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    storage.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return storage.materialize(df, "graph")
 
 
 def _empty(df: DataFrame) -> bool:

@@ -18,7 +18,7 @@ from sitepulse.functions import labels as L
 from sitepulse.operators import (approx, calibration, graph, history, learn, metrics, model, quality, reports,
                                  scoring, timeseries)
 from sitepulse.plans import portfolio
-from sitepulse.sources import schemas, sinks, storage
+from sitepulse.sources import sinks, storage
 from sitepulse.sources.feeds import load_feeds, read_feed
 from sitepulse.streaming import streams
 
@@ -522,9 +522,3 @@ def project_risk_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def risk_category_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return history.risk_category_changes(project_risk_history(spark, feeds_dir))
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]
-
-# Guard against typos in the label lists used above.
-assert set(L.REASON_CATEGORIES) == set(L.DELAY_REASONS)
-assert set(schemas.FEEDS) == set(quality.LABEL_RULES)

@@ -30,11 +30,13 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` use the shared root; returns the folder."""
-    ctx = spark.sparkContext.getCheckpointDir()
-    if ctx:
-        return ctx
-    folder = job_dir(spark, "checkpoints")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+def materialize(df, *parts: str):
+    """Write ``df`` once as Parquet in a fresh folder under the shared root and read it back.
+
+    Cuts lineage like a reliable checkpoint, but computes the plan once
+    (``checkpoint()`` without caching computes it twice: to count, then to write).
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "stages", *parts)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

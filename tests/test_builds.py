@@ -164,3 +164,9 @@ def test_finish_date_formats(spark):
     assert [None if d is None else d.isoformat() for d in got] == ["2024-03-05", "2024-03-05", None, None, None, None, None]
 
 
+
+
+def test_label_tables_are_consistent():
+    from sitepulse.operators.quality import LABEL_RULES
+    assert set(L.REASON_CATEGORIES) == set(L.DELAY_REASONS)
+    assert set(schemas.FEEDS) == set(LABEL_RULES)
