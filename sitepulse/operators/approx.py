@@ -29,7 +29,7 @@ def approx_tasks_by_reason(updates: DataFrame, rsd: float = 0.01, exact_below: i
     est = rows.groupBy("reason_code").agg(F.approx_count_distinct("task_id", rsd).alias("_est"),
                                           F.count(F.lit(1)).alias("reports"))
     small = est.where(F.col("_est") < exact_below).select("reason_code")
-    exact = (rows.join(F.broadcast(small), "reason_code", "left_semi")
+    exact = (rows.join(small, "reason_code", "left_semi")
              .groupBy("reason_code", "task_id").agg(F.count(F.lit(1)).alias("_r"))
              .groupBy("reason_code").agg(F.count(F.lit(1)).alias("_exact")))
     joined = est.join(exact, "reason_code", "left")

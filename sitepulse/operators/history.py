@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sitepulse.functions import labels as L
 from sitepulse.operators import model, scoring
 
+
 def _week_step() -> F.Column:
     return F.expr("INTERVAL 7 DAYS")
 
