@@ -25,8 +25,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return storage.materialize(df, "graph")
 
 
-def _empty(df: DataFrame) -> bool:
-    return df.limit(1).count() == 0
+def _cut_ready(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Cut lineage with a ``ready`` flag (no predecessors left); tell whether any node is ready."""
+    return storage.materialize_flagged(df.withColumn("ready", F.col("rem") == 0), "ready", "graph")
+
+
+def _cut_any(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Cut lineage and tell whether ``df`` has any row, without a separate count."""
+    out, found = storage.materialize_flagged(df.withColumn("_any", F.lit(True)), "_any", "graph")
+    return out.drop("_any"), found
 
 
 def links(dependencies: DataFrame) -> DataFrame:
@@ -44,26 +51,27 @@ def peel(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     (id, value, resolved); unresolved nodes (on a cycle or downstream of one)
     have NULL value.
     """
+    edges = _cut(edges.select("src", "dst", "lag"))
     indeg = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("_in"))
-    state = _cut(nodes.join(indeg, nodes["id"] == indeg["dst"], "left")
-                 .select("id", "weight", F.coalesce(F.col("_in"), F.lit(0)).alias("rem"),
-                         F.lit(None).cast("long").alias("best")))
-    frontier = state.where(F.col("rem") == 0).select("id", F.col("weight").cast("long").alias("value"))
-    pending = state.where(F.col("rem") > 0)
+    state, ready = _cut_ready(nodes.join(indeg, nodes["id"] == indeg["dst"], "left")
+                              .select("id", "weight", F.coalesce(F.col("_in"), F.lit(0)).alias("rem"),
+                                      F.lit(None).cast("long").alias("best")))
+    frontier = state.where(F.col("ready")).select("id", F.col("weight").cast("long").alias("value"))
+    pending = state.where(~F.col("ready")).drop("ready")
     resolved = [frontier]
     for _ in range(MAX_ROUNDS):
-        if _empty(frontier):
+        if not ready:
             break
         msgs = (frontier.join(edges, frontier["id"] == edges["src"])
                 .groupBy("dst").agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("value") + F.col("lag")).alias("_m")))
         updated = (pending.join(msgs, pending["id"] == msgs["dst"], "left")
                    .select("id", "weight", (F.col("rem") - F.coalesce(F.col("_n"), F.lit(0))).alias("rem"),
                            F.greatest(F.col("best"), F.col("_m")).alias("best")))
-        updated = _cut(updated)
-        frontier = updated.where(F.col("rem") == 0).select(
+        updated, ready = _cut_ready(updated)
+        frontier = updated.where(F.col("ready")).select(
             "id", (F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("best"), F.lit(0).cast("long")))
                    + F.col("weight")).alias("value"))
-        pending = updated.where(F.col("rem") > 0)
+        pending = updated.where(~F.col("ready")).drop("ready")
         resolved.append(frontier)
     done = resolved[0]
     for f in resolved[1:]:
@@ -119,8 +127,8 @@ def _min_label_forward(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                  .groupBy("dst").agg(F.min("label").alias("_l")))
         better = (labels.join(props, labels["id"] == props["dst"])
                   .where(F.col("_l") < F.col("label")).select("id", F.col("_l").alias("label")))
-        better = _cut(better)
-        if _empty(better):
+        better, found = _cut_any(better)
+        if not found:
             break
         labels = _cut(labels.join(better.withColumnRenamed("label", "_new"), "id", "left")
                       .select("id", F.coalesce(F.col("_new"), F.col("label")).alias("label")))
@@ -135,11 +143,11 @@ def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     label is its own id is its class's root, and the nodes of the class that
     reach back to the root form its SCC. Found SCCs leave the graph.
     """
-    remaining = _cut(nodes.select("id"))
+    remaining, left = _cut_any(nodes.select("id"))
     rem_edges = _cut(edges.select("src", "dst"))
     found = []
     for _ in range(MAX_ROUNDS):
-        if _empty(remaining):
+        if not left:
             break
         labels = _min_label_forward(remaining, rem_edges)
         same = (rem_edges.join(labels.withColumnRenamed("id", "src").withColumnRenamed("label", "_ls"), "src")
@@ -152,13 +160,13 @@ def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             back = (frontier.join(same, (frontier["id"] == same["dst"]) & (frontier["label"] == same["label"]))
                     .select(F.col("src").alias("id"), frontier["label"]).distinct()
                     .join(members, ["id", "label"], "left_anti"))
-            back = _cut(back)
-            if _empty(back):
+            back, more = _cut_any(back)
+            if not more:
                 break
             members = _cut(members.unionByName(back))
             frontier = back
         found.append(members)
-        remaining = _cut(remaining.join(members, "id", "left_anti"))
+        remaining, left = _cut_any(remaining.join(members, "id", "left_anti"))
         rem_edges = _cut(rem_edges.join(members.select(F.col("id").alias("src")), "src", "left_anti")
                          .join(members.select(F.col("id").alias("dst")), "dst", "left_anti"))
     out = found[0]
@@ -185,9 +193,9 @@ def dependency_cycles(dependencies: DataFrame) -> DataFrame:
     sub = e.join(fwd.select(F.col("id").alias("src")), "src").join(fwd.select(F.col("id").alias("dst")), "dst")
     bwd = peel(fwd, sub.select(F.col("dst").alias("src"), F.col("src").alias("dst")).withColumn("lag", lag0)) \
         .where(~F.col("resolved")).select("id")
-    core = _cut(bwd)
+    core, cyclic = _cut_any(bwd)
     core_edges = e.join(core.withColumnRenamed("id", "src"), "src").join(core.withColumnRenamed("id", "dst"), "dst")
-    if _empty(core):
+    if not cyclic:
         return e.sparkSession.createDataFrame([], "task_id bigint, component_id bigint, component_size bigint")
     comps = strongly_connected(core, core_edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
@@ -203,15 +211,15 @@ def downstream_reach(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
     Breadth-first: each round extends only the pairs found in the previous one.
     """
-    step = edges.select("src", "dst")
+    step = _cut(edges.select("src", "dst"))
     frontier = _cut(sources.select(F.col("id").alias("source")).join(step, F.col("source") == F.col("src"))
                     .select("source", F.col("dst").alias("node")).distinct())
     visited = frontier
     for _ in range(MAX_ROUNDS):
         nxt = (frontier.join(step, frontier["node"] == step["src"]).select("source", F.col("dst").alias("node"))
                .distinct().join(visited, ["source", "node"], "left_anti"))
-        nxt = _cut(nxt)
-        if _empty(nxt):
+        nxt, more = _cut_any(nxt)
+        if not more:
             break
         visited = _cut(visited.unionByName(nxt))
         frontier = nxt

@@ -38,5 +38,26 @@ def materialize(df, *parts: str):
     """
     spark = df.sparkSession
     path = run_dir(spark, "stages", *parts)
+    schema = df.schema
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def materialize_flagged(df, flag: str, *parts: str):
+    """Like :func:`materialize`, partitioned by the boolean column ``flag``.
+
+    Returns the read-back frame and whether any row has ``flag`` true, found by
+    looking for that partition's folder rather than by running a count.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "stages", *parts)
+    schema = df.schema
+    df.write.mode("errorifexists").partitionBy(flag).parquet(path)
+    return spark.read.schema(schema).parquet(path), exists(spark, f"{path}/{flag}=true")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local, HDFS or object store)."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
