@@ -281,12 +281,11 @@ def feed_validation_quarantine(spark: SparkSession, feeds_dir: str, out_dir: str
     feeds = load_feeds(spark, feeds_dir, strict=True).as_dict()
     validated = {name: quality.validate_feed(name, df, feeds["projects"], feeds["tasks"])
                  for name, df in feeds.items()}
-    for name, v in validated.items():
-        sinks.write_table(v, os.path.join(out, "validated", name))
+    sinks.write_tables([(v, os.path.join(out, "validated", name), None) for name, v in validated.items()])
     written = {name: spark.read.parquet(os.path.join(out, "validated", name)) for name in validated}
-    for name, v in written.items():
-        sinks.write_table(quality.rejected_rows(v), os.path.join(out, "quarantine", name))
-        sinks.write_table(quality.passed_rows(v), os.path.join(out, "passed", name))
+    sinks.write_tables([(split(v), os.path.join(out, kind, name), None)
+                        for name, v in written.items()
+                        for kind, split in (("quarantine", quality.rejected_rows), ("passed", quality.passed_rows))])
     return quality.rule_counts(written)
 
 
@@ -353,11 +352,8 @@ def csv_export(spark: SparkSession, feeds_dir: str, out_dir: str | None = None)
     """Dump every star table to a CSV folder and count the data lines written."""
     out = out_dir or storage.job_dir(spark, "csv")
     tables = build_star_tables(load_feeds(spark, feeds_dir))
-    counts = {}
-    for name, df in tables.items():
-        path = os.path.join(out, name)
-        sinks.export_csv(df, path)
-        counts[name] = sinks.read_csv_export(spark, path, df.schema)
+    paths = sinks.export_csv_tables(tables, out)
+    counts = {name: sinks.read_csv_export(spark, paths[name], df.schema) for name, df in tables.items()}
     return quality.table_row_counts(counts)
 
 
