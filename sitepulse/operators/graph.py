@@ -119,21 +119,25 @@ def dependency_critical_path(tasks: DataFrame, dependencies: DataFrame) -> DataF
 
 
 def _min_label_forward(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """label(v) = smallest id that reaches v (itself included), iterated to a fixpoint."""
+    """label(v) = smallest id that reaches v (itself included), iterated to a fixpoint.
+
+    Each round writes the whole label table once, partitioned by whether the
+    label moved; the moved rows are the next round's senders.
+    """
     labels = _cut(nodes.select("id", F.col("id").alias("label")))
     changed = labels
     for _ in range(MAX_ROUNDS):
         props = (changed.join(edges, changed["id"] == edges["src"])
                  .groupBy("dst").agg(F.min("label").alias("_l")))
-        better = (labels.join(props, labels["id"] == props["dst"])
-                  .where(F.col("_l") < F.col("label")).select("id", F.col("_l").alias("label")))
-        better, found = _cut_any(better)
-        if not found:
+        step = labels.join(props, labels["id"] == props["dst"], "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"),
+            F.coalesce(F.col("_l") < F.col("label"), F.lit(False)).alias("moved"))
+        labels, moved = storage.materialize_flagged(step, "moved", "graph")
+        if not moved:
             break
-        labels = _cut(labels.join(better.withColumnRenamed("label", "_new"), "id", "left")
-                      .select("id", F.coalesce(F.col("_new"), F.col("label")).alias("label")))
-        changed = better
-    return labels
+        changed = labels.where(F.col("moved")).select("id", "label")
+        labels = labels.select("id", "label")
+    return labels.select("id", "label")
 
 
 def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
