@@ -5,18 +5,21 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the session names for durable intermediate output.
 
-    ``spark.checkpoint.dir`` when set (a cluster-wide, fault-tolerant location),
-    else the SQL warehouse folder. Never a machine-local temporary folder.
+    ``spark.checkpoint.dir`` when set (a cluster-wide, fault-tolerant location).
+    Without it, a session in local mode uses the SQL warehouse folder; on a
+    cluster that folder may lie on one machine's disk, so the setting is required.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    ctx = spark.sparkContext.getCheckpointDir()
-    root = conf or ctx or spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
@@ -36,11 +39,41 @@ def materialize(df, *parts: str):
     Cuts lineage like a reliable checkpoint, but computes the plan once
     (``checkpoint()`` without caching computes it twice: to count, then to write).
     """
-    spark = df.sparkSession
-    path = run_dir(spark, "stages", *parts)
-    schema = df.schema
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return Scratch(df.sparkSession, *parts).save("all", df)
+
+
+class Scratch:
+    """Intermediate tables of one run, in a fresh folder under the shared root.
+
+    Tables that are no longer read can be dropped; the rest goes when the
+    application ends, since results returned to a caller may still read it.
+    """
+
+    def __init__(self, spark: SparkSession, *parts: str):
+        self._spark = spark
+        self.path = run_dir(spark, "stages", *parts)
+        fs, path = _hadoop(spark, self.path)
+        fs.mkdirs(path)
+        fs.deleteOnExit(path)  # takes folders that exist
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once and read it back: cuts lineage, and survives lost executors."""
+        schema, path = df.schema, f"{self.path}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self._spark.read.schema(schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this object wrote."""
+        for name in names:
+            fs, path = _hadoop(self._spark, f"{self.path}/{name}")
+            fs.delete(path, True)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that file system takes it."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
 
 def materialize_flagged(df, flag: str, *parts: str):
@@ -50,7 +83,7 @@ def materialize_flagged(df, flag: str, *parts: str):
     looking for that partition's folder rather than by running a count.
     """
     spark = df.sparkSession
-    path = run_dir(spark, "stages", *parts)
+    path = f"{Scratch(spark, *parts).path}/all"
     schema = df.schema
     df.write.mode("errorifexists").partitionBy(flag).parquet(path)
     return spark.read.schema(schema).parquet(path), exists(spark, f"{path}/{flag}=true")
@@ -58,6 +91,5 @@ def materialize_flagged(df, flag: str, *parts: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it (local, HDFS or object store)."""
-    sc = spark.sparkContext
-    p = sc._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _hadoop(spark, path)
+    return fs.exists(p)
