@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm import words as W
 from sitepulse.llm.components import components
+from sitepulse.llm.tasks import map_arrow
 from sitepulse.sources.storage import Scratch
 
 HASHES = 128
@@ -196,8 +197,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     spark, similarity = docs.sparkSession, percent / 100
     scratch = Scratch(spark, "near-duplicates")
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    sketches = scratch.save("sketches", source.mapInArrow(
-        _sketch(shingle), "id long, n_shingles long, print_a long, print_b long, signature binary"))
+    sketches = scratch.save("sketches", map_arrow(
+        source, _sketch(shingle), "id long, n_shingles long, print_a long, print_b long, signature binary"))
     prints = ["n_shingles", "print_a", "print_b"]
     entries = scratch.save("entries", sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*prints).agg(F.min("id").alias("entry")))
     signatures = scratch.save("signatures", sketches.join(
@@ -219,9 +220,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
     pairs = members.where("entry != hub").select(F.col("hub").alias("u"), F.col("entry").alias("v")).distinct()
     signed = signatures.select("entry", "signature")
-    near = scratch.save("near", pairs
-        .join(signed.toDF("u", "signature_u"), "u").join(signed.toDF("v", "signature_v"), "v")
-        .mapInArrow(_prune(similarity, miss), "u long, v long"))
+    near = scratch.save("near", map_arrow(
+        pairs.join(signed.toDF("u", "signature_u"), "u").join(signed.toDF("v", "signature_v"), "v"),
+        _prune(similarity, miss), "u long, v long"))
 
     # the texts of all entries that exact comparisons may need
     asked = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 2").select("bucket")
@@ -269,6 +270,6 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
 def _confirmed(rows: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Exact links (u, v) inside the groups of ``rows``."""
-    return (rows.join(texts, "id").select("group", "id", "asks", "component", "text")
-            .repartition("group").sortWithinPartitions("group")
-            .mapInArrow(_link_groups(shingle, percent), "u long, v long"))
+    grouped = (rows.join(texts, "id").select("group", "id", "asks", "component", "text")
+               .repartition("group").sortWithinPartitions("group"))
+    return map_arrow(grouped, _link_groups(shingle, percent), "u long, v long")

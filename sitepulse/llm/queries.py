@@ -6,11 +6,45 @@ row per input row. ``documents`` holds (doc_id, text, lang, source, n_chars).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitepulse.llm.decontamination import benchmark_passages
 from sitepulse.llm.near_duplicates import near_duplicate_groups
+from sitepulse.llm.quality_rules import quality_rules
+from sitepulse.llm.source_mix import mix
+from sitepulse.llm.token_files import read_token_files, write_token_files
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of near-duplicate documents: three-word shingles, 85 % overlap."""
     return near_duplicate_groups(spark.read.parquet(f"{tables}/documents.parquet"), shingle=3, percent=85)
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Text counts of all documents, and whether base limits and calibrated rules keep them."""
+    return quality_rules(spark.read.parquet(f"{tables}/documents.parquet"),
+                         spark.read.parquet(f"{tables}/labels.parquet"), carry=["doc_id"])
+
+
+def contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark passages in all documents, as counts and a digest of the items found."""
+    found = benchmark_passages(spark.read.parquet(f"{tables}/documents.parquet"),
+                               spark.read.parquet(f"{tables}/benchmark.parquet"), carry=["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as token files, read back: place, length and checksum of each document's ids."""
+    folder, manifest = write_token_files(spark.read.parquet(f"{tables}/documents.parquet"),
+                                         os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return read_token_files(folder, manifest)
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
+    taken = mix(spark.read.parquet(f"{tables}/documents.parquet"), carry=["doc_id"])
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

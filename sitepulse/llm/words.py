@@ -20,16 +20,18 @@ SLICE_BYTES = 8 << 20
 _ODD = 0x9E3779B97F4A7C15
 
 
-def _table(is_word, lower: bool) -> tuple[bytes, bytes]:
-    """For each byte: whether it belongs to a word, and what it is folded to."""
+def _table(is_word, lower: bool, marks: bytes = b"") -> tuple[bytes, bytes, bytes]:
+    """For each byte: whether it belongs to a word, what it is folded to, and whether it cuts a word after a-z."""
     folded = bytes(c + 32 if lower and 0x41 <= c <= 0x5A else c for c in range(256))
-    return bytes(bool(is_word(c)) for c in folded), folded
+    return bytes(bool(is_word(c)) for c in folded), folded, bytes(c in marks for c in range(256)) if marks else b""
 
 
 #: Everything but space and the control characters from tab to carriage return.
 SPACED = _table(lambda c: c != 0x20 and not 0x09 <= c <= 0x0D, lower=False)
 #: The same words with A-Z lower-cased.
 SPACED_LOWER = _table(lambda c: c != 0x20 and not 0x09 <= c <= 0x0D, lower=True)
+#: The same, with closing punctuation as a word of its own.
+PIECES_LOWER = _table(lambda c: c != 0x20 and not 0x09 <= c <= 0x0D, lower=True, marks=b"!#$%&()*+,-./:;=?@[]_|~")
 #: Lower-cased letters, digits and all non-ASCII characters; punctuation separates.
 ALNUM_LOWER = _table(lambda c: 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80, lower=True)
 
@@ -39,7 +41,8 @@ class Words:
     """Words of several texts: byte spans in ``data`` and the first word of each text.
 
     ``first`` has one entry more than there are texts; text ``i`` holds words
-    ``first[i]`` to ``first[i + 1]``. NULL texts have no words.
+    ``first[i]`` to ``first[i + 1]``, and bytes ``bounds[i]`` to ``bounds[i + 1]``.
+    NULL texts have no words.
     """
 
     data: np.ndarray
@@ -47,6 +50,7 @@ class Words:
     end: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    bounds: np.ndarray
 
     def owner(self) -> np.ndarray:
         """For each word, the number of its text."""
@@ -104,8 +108,9 @@ def split(texts: pa.Array, kind=SPACED) -> Words:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if len(texts) == 0 or offsets[-1] == offsets[0]:
         none = np.empty(0, np.int64)
-        return Words(np.empty(0, np.uint8), none, none, np.zeros(len(texts) + 1, np.int64), none.astype(np.uint64))
-    is_word, folded = kind
+        return Words(np.empty(0, np.uint8), none, none, np.zeros(len(texts) + 1, np.int64), none.astype(np.uint64),
+                     np.zeros(len(texts) + 1, np.int64))
+    is_word, folded, marks = kind
     raw = texts.buffers()[2][int(offsets[0]):int(offsets[-1])].to_pybytes()
     data = np.frombuffer(raw.translate(folded), np.uint8)
     offsets = offsets - offsets[0]
@@ -114,13 +119,17 @@ def split(texts: pa.Array, kind=SPACED) -> Words:
     begins[1:] &= ~inside[:-2]
     cuts = offsets[:-1][offsets[:-1] < len(data)]
     begins[cuts] = inside[cuts]  # a text's first word starts there even if the text before ends in a word
-    start = np.flatnonzero(begins)
     stops = ~inside[1:]
+    if marks:
+        apart = np.flatnonzero(np.frombuffer(raw.translate(marks), bool)[1:] & (data[:-1] >= 0x61) & (data[:-1] <= 0x7A)) + 1
+        begins[apart] = True
+        stops[apart - 1] = True
+    start = np.flatnonzero(begins)
     stops[cuts[cuts > 0] - 1] = True
     end = np.flatnonzero(stops & inside[:-1]) + 1
     first = np.searchsorted(start, offsets)
     with np.errstate(over="ignore"):
-        return Words(data, start, end, first, _hashes(data, start, end))
+        return Words(data, start, end, first, _hashes(data, start, end), offsets)
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
@@ -149,3 +158,11 @@ def runs(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.
     last = np.repeat(first[1:], np.diff(first))[:len(out)]
     at = np.flatnonzero(np.arange(len(out)) + n <= last)
     return out[at], at
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    values = np.sort(values)
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = values[1:] != values[:-1]
+    return values[fresh]
