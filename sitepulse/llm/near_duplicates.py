@@ -149,7 +149,7 @@ def _link_groups(size: int, percent: int):
                 near &= label != label[i]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches):
+        for rows in W.whole_groups(batches):
             group = rows.column("group").to_numpy()
             cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
             ids, labels = rows.column("id").to_numpy(), rows.column("component").to_numpy()
@@ -164,23 +164,6 @@ def _link_groups(size: int, percent: int):
     return run
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches sorted by ``group`` so that none ends within a group."""
-    held: list[pa.RecordBatch] = []
-    for batch in W.slices(batches):
-        group = batch.column("group").to_numpy()
-        if held and held[-1].column("group")[-1].as_py() != group[0]:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held = []
-        last = int(np.searchsorted(group, group[-1]))
-        if last:
-            yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks().to_batches()[0]
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, miss: float = 1e-6,
                           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.

@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.llm.conversations import render_conversations
 from sitepulse.llm.decontamination import benchmark_passages
 from sitepulse.llm.near_duplicates import near_duplicate_groups
 from sitepulse.llm.quality_rules import quality_rules
+from sitepulse.llm.repeated_passages import without_repeated_passages
 from sitepulse.llm.source_mix import mix
 from sitepulse.llm.token_files import read_token_files, write_token_files
+from sitepulse.llm.url_filters import filter_urls, site_rules, unwanted_rules
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,3 +51,21 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
     taken = mix(spark.read.parquet(f"{tables}/documents.parquet"), carry=["doc_id"])
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def chat_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """All logged conversations without their earlier snapshots, rendered for chat training."""
+    return render_conversations(spark.read.parquet(f"{tables}/conversations.parquet"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether site rules and unwanted host words let each page in."""
+    sites = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    rules = site_rules(spark, sites).union(unwanted_rules(spark))
+    return filter_urls(spark.read.parquet(f"{tables}/pages.parquet"), rules, carry=["page_id"])
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents without the 13-word passages that earlier documents have, as counts and a digest."""
+    left = without_repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"), carry=["doc_id"])
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

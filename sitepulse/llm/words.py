@@ -146,6 +146,23 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             at = to
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup batches sorted by ``group`` so that none ends within a group."""
+    held: list[pa.RecordBatch] = []
+    for batch in slices(batches):
+        group = batch.column("group").to_numpy()
+        if held and held[-1].column("group")[-1].as_py() != group[0]:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held = []
+        last = int(np.searchsorted(group, group[-1]))
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks().to_batches()[0]
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
 def runs(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``n`` words within one text, and the position of its first word."""
     if len(hashes) < n:
