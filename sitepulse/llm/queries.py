@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm.conversations import render_conversations
 from sitepulse.llm.decontamination import benchmark_passages
+from sitepulse.llm.language_model import score_texts
 from sitepulse.llm.near_duplicates import near_duplicate_groups
+from sitepulse.llm.quality_classifier import fit_quality, score_quality
 from sitepulse.llm.quality_rules import quality_rules
 from sitepulse.llm.repeated_passages import without_repeated_passages
 from sitepulse.llm.source_mix import mix
@@ -21,6 +23,11 @@ from sitepulse.llm.token_files import read_token_files, write_token_files
 from sitepulse.llm.url_filters import filter_urls, site_rules, unwanted_rules
 
 
+def _fold() -> Column:
+    """One of five parts that a document belongs to, by its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
+
+
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of near-duplicate documents: three-word shingles, 85 % overlap."""
     return near_duplicate_groups(spark.read.parquet(f"{tables}/documents.parquet"), shingle=3, percent=85)
@@ -69,3 +76,18 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """All documents without the 13-word passages that earlier documents have, as counts and a digest."""
     left = without_repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"), carry=["doc_id"])
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely all documents are under a model learnt from four fifths of them."""
+    held_out = _fold() == 1
+    scored = score_texts(spark.read.parquet(f"{tables}/documents.parquet"), train=~held_out, carry=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely all documents are of good quality, learnt from the labels of four fifths of them."""
+    docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = _fold() == 0
+    scored = score_quality(docs, fit_quality(docs, labels.where(~held_out)), carry=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

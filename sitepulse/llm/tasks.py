@@ -24,7 +24,12 @@ def _ship(application: str) -> tempfile.TemporaryDirectory:
     return folder
 
 
-def map_arrow(df: DataFrame, function, schema) -> DataFrame:
-    """``df.mapInArrow``, with the modules that ``function`` imports at hand in every task."""
+def shipped(df: DataFrame) -> DataFrame:
+    """``df``, with this package at hand in every task that runs a Python function on it."""
     _ship(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(function, schema)
+    return df
+
+
+def map_arrow(df: DataFrame, function, schema) -> DataFrame:
+    """``df.mapInArrow``, for functions of this package."""
+    return shipped(df).mapInArrow(function, schema)

@@ -183,3 +183,14 @@ def distinct(values: np.ndarray) -> np.ndarray:
     fresh = np.ones(len(values), bool)
     fresh[1:] = values[1:] != values[:-1]
     return values[fresh]
+
+
+def indexed(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values, and for each value its place among them."""
+    order = np.argsort(values)
+    ranked = values[order]
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = ranked[1:] != ranked[:-1]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(fresh) - 1
+    return ranked[fresh], place
