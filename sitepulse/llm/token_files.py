@@ -64,8 +64,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end``, and where each text begins."""
-        special = pc.fill_null(pc.match_substring(texts, "<"), False)
-        w = W.split(pc.if_else(special, None, texts), W.PIECES_LOWER)
+        w = W.split(texts, W.PIECES_LOWER)
         order = np.argsort(w.hashes)
         ranked = w.hashes[order]
         fresh = np.ones(len(ranked), bool)
@@ -82,7 +81,7 @@ class Encoder:
         ids = self._ids[np.repeat(self._at[place] - before[:-1], count) + np.arange(before[-1])]
         ends = before[w.first[1:]]
         ids, first = np.insert(ids, ends, end), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
-        whole = np.flatnonzero(special.to_numpy(zero_copy_only=False))
+        whole = np.flatnonzero(pc.fill_null(pc.match_substring(texts, "<"), False).to_numpy(zero_copy_only=False))
         if len(whole):  # may hold special tokens, which are neither folded nor cut
             parts = np.split(ids, first[1:-1])
             for i in whole:
