@@ -15,27 +15,18 @@ from sitepulse.functions.ordering import rank_within_groups
 from sitepulse.operators import model, timeseries
 
 
-def approx_tasks_by_reason(updates: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct tasks per reason (HyperLogLog), exact for small reasons.
+def approx_tasks_by_reason(updates: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct tasks per reason from a theta sketch of 2**``log_entries`` entries.
 
-    The sketch's relative standard deviation is 1%, so large counts are within
-    5% with overwhelming probability. Reasons whose estimate is under
-    ``exact_below`` are recounted exactly over their (few) tasks, so small
-    counts come out exact.
+    Counts below the number of entries are exact; larger ones have a relative
+    standard error under 1 %.
     """
     rows = (model.distinct_progress(updates)
             .select(L.reason_code("delay_reason_code").alias("reason_code"), "task_id")
             .where(F.col("reason_code").isNotNull()))
-    est = rows.groupBy("reason_code").agg(F.approx_count_distinct("task_id", rsd).alias("_est"),
-                                          F.count(F.lit(1)).alias("reports"))
-    small = est.where(F.col("_est") < exact_below).select("reason_code")
-    exact = (rows.join(small, "reason_code", "left_semi")
-             .groupBy("reason_code", "task_id").agg(F.count(F.lit(1)).alias("_r"))
-             .groupBy("reason_code").agg(F.count(F.lit(1)).alias("_exact")))
-    joined = est.join(exact, "reason_code", "left")
-    return joined.select("reason_code",
-                         F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("approx_tasks"),
-                         F.col("reports").cast("bigint").alias("reports"))
+    return rows.groupBy("reason_code").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("task_id", log_entries)).cast("bigint").alias("approx_tasks"),
+        F.count(F.lit(1)).alias("reports"))
 
 
 def approx_slip_quantiles(tasks: DataFrame, updates: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -91,8 +82,8 @@ def sampled_report_audit(updates: DataFrame, fraction: float = 0.01, seed: int =
     unit = (F.col("_u").cast("double") / F.lit(2.0 ** 64)) + F.lit(0.5)
     with_plan = keyed.join(plan, "project_id")
     candidates = with_plan.where(unit < F.col("_p"))
-    short = (candidates.groupBy("project_id", "_k").agg(F.count(F.lit(1)).alias("_c"))
-             .where(F.col("_c") < F.col("_k")).select("project_id"))
+    drawn = candidates.groupBy("project_id").agg(F.count(F.lit(1)).alias("_c"))
+    short = plan.join(drawn, "project_id", "left").where(F.coalesce("_c", F.lit(0)) < F.col("_k")).select("project_id")
     pool = candidates.join(short, "project_id", "left_anti").unionByName(
         with_plan.join(short, "project_id", "left_semi"))
     ranked = rank_within_groups(pool, "project_id", ["_u", "update_id"], "_rank")

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from sitepulse.functions import labels as L
 from sitepulse.sources import storage
 
-MAX_ROUNDS = 100000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     return storage.materialize(df, "graph")
@@ -59,9 +57,7 @@ def peel(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     frontier = state.where(F.col("ready")).select("id", F.col("weight").cast("long").alias("value"))
     pending = state.where(~F.col("ready")).drop("ready")
     resolved = [frontier]
-    for _ in range(MAX_ROUNDS):
-        if not ready:
-            break
+    while ready:
         msgs = (frontier.join(edges, frontier["id"] == edges["src"])
                 .groupBy("dst").agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("value") + F.col("lag")).alias("_m")))
         updated = (pending.join(msgs, pending["id"] == msgs["dst"], "left")
@@ -126,7 +122,7 @@ def _min_label_forward(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     labels = _cut(nodes.select("id", F.col("id").alias("label")))
     changed = labels
-    for _ in range(MAX_ROUNDS):
+    while True:
         props = (changed.join(edges, changed["id"] == edges["src"])
                  .groupBy("dst").agg(F.min("label").alias("_l")))
         step = labels.join(props, labels["id"] == props["dst"], "left").select(
@@ -150,9 +146,7 @@ def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     remaining, left = _cut_any(nodes.select("id"))
     rem_edges = _cut(edges.select("src", "dst"))
     found = []
-    for _ in range(MAX_ROUNDS):
-        if not left:
-            break
+    while left:
         labels = _min_label_forward(remaining, rem_edges)
         same = (rem_edges.join(labels.withColumnRenamed("id", "src").withColumnRenamed("label", "_ls"), "src")
                 .join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "_ld"), "dst")
@@ -160,7 +154,7 @@ def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         same = _cut(same)
         members = _cut(labels.where(F.col("id") == F.col("label")).select("id", "label"))
         frontier = members
-        for _ in range(MAX_ROUNDS):
+        while True:
             back = (frontier.join(same, (frontier["id"] == same["dst"]) & (frontier["label"] == same["label"]))
                     .select(F.col("src").alias("id"), frontier["label"]).distinct()
                     .join(members, ["id", "label"], "left_anti"))
@@ -219,7 +213,7 @@ def downstream_reach(sources: DataFrame, edges: DataFrame) -> DataFrame:
     frontier = _cut(sources.select(F.col("id").alias("source")).join(step, F.col("source") == F.col("src"))
                     .select("source", F.col("dst").alias("node")).distinct())
     visited = frontier
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = (frontier.join(step, frontier["node"] == step["src"]).select("source", F.col("dst").alias("node"))
                .distinct().join(visited, ["source", "node"], "left_anti"))
         nxt, more = _cut_any(nxt)

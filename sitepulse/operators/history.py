@@ -53,7 +53,10 @@ def _from_first_week(changes: DataFrame, first: DataFrame, col: str) -> DataFram
 
 def project_risk_history(projects: DataFrame, tasks: DataFrame, updates: DataFrame, issues: DataFrame,
                          weather: DataFrame) -> DataFrame:
-    """(project_id, week_start) rows from each project's first report week to the feed's last week."""
+    """(project_id, week_start) rows from each project's first report week to the feed's last week.
+
+    A project that never reported has the last week alone.
+    """
     blocked = _blocked_changes(updates)
     stops = (weather.where(L.is_label("work_stop_flag", "Y"))
              .groupBy("project_id", _week("date").alias("week_start")).agg(F.count(F.lit(1)).alias("d_stops")))
@@ -61,8 +64,10 @@ def project_risk_history(projects: DataFrame, tasks: DataFrame, updates: DataFra
               .groupBy("project_id", _week("reported_date").alias("week_start"))
               .agg(F.count(F.lit(1)).alias("d_open")))
     last_week = updates.select(F.max(_week("update_date"))).scalar()
-    first = updates.groupBy("project_id").agg(F.min(_week("update_date")).alias("_lo"))
     dims = model.dim_projects(projects).select("project_id", "project_name", "actual_delay_days")
+    reported = updates.groupBy("project_id").agg(F.min(_week("update_date")).alias("_lo"))
+    first = (dims.join(reported, "project_id", "left")
+             .select("project_id", F.coalesce(F.col("_lo"), last_week).alias("_lo")))
     totals = tasks.groupBy("project_id").agg(F.count(F.lit(1)).alias("total_tasks"))
     spans = dims.join(first, "project_id", "inner").join(totals, "project_id", "left")
     weeks = spans.select("*", F.explode(F.sequence("_lo", last_week, _week_step())).alias("week_start")).drop("_lo")

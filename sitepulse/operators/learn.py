@@ -98,7 +98,7 @@ def task_overrun_features(tasks: DataFrame, updates: DataFrame) -> DataFrame:
     ).where(F.col("_reports") >= 3)
     t = model.dim_tasks(tasks).select("task_id", "task_category", "wbs_level", "planned_duration_days",
                                       "planned_start_date", "critical_flag")
-    joined = agg.join(t, "task_id", "inner")
+    joined = agg.join(t, "task_id", "left")
     return joined.select(
         "task_id", F.coalesce(F.col("task_category"), F.lit("unknown")).alias("task_category"),
         F.col("wbs_level").cast("double").alias("wbs_level"),

@@ -152,11 +152,14 @@ def completion_forecast(updates: DataFrame) -> DataFrame:
     span = days_between(F.col("_last.update_date"), F.col("_first.update_date"))
     rate = F.when(span != 0, (F.col("_last.actual_pct_complete") - F.col("_first.actual_pct_complete")).cast("double")
                   / span.cast("double"))
+    # hundredths of a percent keep the day count exact where the rate has no finite form
+    done = ((F.col("_last.actual_pct_complete") - F.col("_first.actual_pct_complete")) * 100).cast("long")
+    left = ((100 - F.col("_last.actual_pct_complete")) * 100).cast("long") * span
     out = unfinished.select("task_id", F.col("_last.update_date").alias("last_update_date"),
-                            F.col("_last.actual_pct_complete").alias("last_pct"), rate.alias("rate_per_day"))
-    remaining = (F.lit(100) - F.col("last_pct")).cast("double") / F.col("rate_per_day")
-    return out.withColumn("forecast_finish", F.when(
-        F.col("rate_per_day") > 0, F.date_add("last_update_date", F.ceil(remaining).cast("int"))))
+                            F.col("_last.actual_pct_complete").alias("last_pct"), rate.alias("rate_per_day"),
+                            left.alias("_left"), done.alias("_done"))
+    return out.withColumn("forecast_finish", F.when(F.col("rate_per_day") > 0, F.date_add(
+        "last_update_date", F.expr("(_left + _done - 1) div _done").cast("int")))).drop("_left", "_done")
 
 
 def rainfall_anomaly_days(weather: DataFrame, sigmas: float = 3.0) -> DataFrame:

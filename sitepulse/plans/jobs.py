@@ -10,6 +10,8 @@ DataFrame describing or reading back what they wrote.
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +72,11 @@ def clean_progress_updates(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return model.clean_progress_updates(_feed(spark, feeds_dir, "task_progress_updates"))
 
 
-def dim_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return model.dim_date(_feed(spark, feeds_dir, "projects"))
+def dim_date(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the calendar dimension and read it back."""
+    out = out_dir or os.path.join(storage.job_dir(spark, "calendar"), "dim_date")
+    sinks.write_table(model.dim_date(_feed(spark, feeds_dir, "projects")), out)
+    return spark.read.parquet(out)
 
 
 # --- Per-project metrics -----------------------------------------------------------------------
@@ -286,7 +291,7 @@ def feed_validation_quarantine(spark: SparkSession, feeds_dir: str, out_dir: str
     sinks.write_tables([(split(v), os.path.join(out, kind, name), None)
                         for name, v in written.items()
                         for kind, split in (("quarantine", quality.rejected_rows), ("passed", quality.passed_rows))])
-    return quality.rule_counts(written)
+    return quality.rule_counts({name: spark.read.parquet(os.path.join(out, "quarantine", name)) for name in written})
 
 
 # --- Whole builds ------------------------------------------------------------------------------
@@ -304,7 +309,7 @@ def build_star_tables(feeds) -> dict[str, DataFrame]:
     }
 
 
-def report_views(spark: SparkSession, star_root: str, feeds) -> dict[str, DataFrame]:
+def report_views(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
     """The four report views over a written star schema."""
     fact = sinks.read_table(spark, os.path.join(star_root, "fact_project_metrics"))
     return {
@@ -312,7 +317,8 @@ def report_views(spark: SparkSession, star_root: str, feeds) -> dict[str, DataFr
         "vw_contractor_performance": reports.contractor_performance(fact),
         "vw_location_risk": reports.location_risk(fact),
         "vw_critical_path_risk": model.critical_path_risk(
-            sinks.read_table(spark, os.path.join(star_root, "dim_tasks")), feeds.task_progress_updates),
+            sinks.read_table(spark, os.path.join(star_root, "dim_tasks")),
+            sinks.read_table(spark, os.path.join(star_root, "fact_task_progress"))),
     }
 
 
@@ -322,7 +328,7 @@ def star_schema_build(spark: SparkSession, feeds_dir: str, out_dir: str | None =
     feeds = load_feeds(spark, feeds_dir, strict=True)
     paths = sinks.write_star(build_star_tables(feeds), out)
     written = {name: sinks.read_table(spark, p) for name, p in paths.items()}
-    sinks.register_views(spark, report_views(spark, out, feeds))
+    sinks.register_views(spark, report_views(spark, out))
     return quality.table_row_counts(written)
 
 
@@ -333,18 +339,16 @@ def project_risk_refresh(spark: SparkSession, feeds_dir: str, out_dir: str | Non
     return spark.read.parquet(out)
 
 
-def rescore_project_metrics(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rescore the stored metrics fact with the shipped model into a new location.
+def rescore_project_metrics(spark: SparkSession, stored: str, out_dir: str | None = None) -> DataFrame:
+    """Replace score and category in the metrics table stored at ``stored``, by the shipped model.
 
-    Reads the stored fact (building it once if absent), never the feeds for its
-    other columns; writes the rescored table to a fresh version folder.
+    Reads that table alone and leaves it as it is: every run writes a new version,
+    in a folder of its own under ``out_dir``.
     """
-    base = out_dir or storage.job_dir(spark, "rescore")
-    stored_path = os.path.join(base, "stored_metrics")
-    sinks.write_table(portfolio.project_metrics_fact(load_feeds(spark, feeds_dir)), stored_path)
-    stored = spark.read.parquet(stored_path)
-    version = storage.run_dir(spark, "rescore", "versions") if out_dir is None else os.path.join(base, "rescored")
-    sinks.write_table(scoring.rescore(stored, scoring.SHIPPED_MODEL).select(*portfolio.FACT_COLUMNS), version)
+    name = f"version-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = os.path.join(out_dir or storage.job_dir(spark, "rescored_metrics"), name)
+    metrics = scoring.rescore(spark.read.parquet(stored), scoring.SHIPPED_MODEL).select(*portfolio.FACT_COLUMNS)
+    sinks.write_table(metrics, version)
     return spark.read.parquet(version).select("project_id", "risk_score", "risk_category")
 
 
@@ -362,17 +366,12 @@ def report_views_publish(spark: SparkSession, feeds_dir: str, out_dir: str | Non
     out = out_dir or storage.job_dir(spark, "star")
     feeds = load_feeds(spark, feeds_dir, strict=True)
     sinks.write_star(build_star_tables(feeds), out)
-    views = report_views(spark, out, feeds)
+    views = report_views(spark, out)
     sinks.register_views(spark, views)
     return quality.table_row_counts({name: spark.table(name) for name in views}) \
         .withColumnRenamed("table_name", "view_name")
 
 
-def scored_projects(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Projects with the shipped score (the input of every portfolio report)."""
-    return _scored(spark, feeds_dir)
-
-
 # --- Time series -------------------------------------------------------------------------------
 
 def task_completion_slippage(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -20,8 +20,11 @@ def names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _PREFIX)
 
 
+def statement(body: str) -> str:
+    """A query body behind the shared prefix."""
+    return "WITH\n" + (_HERE / f"{_PREFIX}.sql").read_text().rstrip() + "\n" + body
+
+
 def reference_sql(name: str) -> str:
-    """The full statement for one query: shared prefix plus its body."""
-    prefix = (_HERE / f"{_PREFIX}.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text()
-    return "WITH\n" + prefix.rstrip() + "\n" + body
+    """The full statement for one query."""
+    return statement((_HERE / f"{name}.sql").read_text())

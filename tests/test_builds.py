@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
-from sitepulse.operators import model, scoring
-from sitepulse.plans import jobs
+from sitepulse.operators import model
+from sitepulse.plans import jobs, portfolio
 from sitepulse.sources import feeds as feeds_mod
 from sitepulse.sources import schemas, sinks
 from tests.conftest import feeds_dir
@@ -87,9 +87,10 @@ def test_quarantine_counts_match_brute_force(spark, scratch_dir):
     assert got == brute_rule_counts(root)
     for name in schemas.FEEDS:
         raw = spark.read.parquet(os.path.join(root, f"{name}.parquet")).count()
-        rejected = spark.read.parquet(os.path.join(out, "quarantine", name)).count()
+        rejected = spark.read.parquet(os.path.join(out, "quarantine", name))
         passed = spark.read.parquet(os.path.join(out, "passed", name)).count()
-        assert rejected + passed == raw, name
+        assert (rejected.agg(F.sum("copies")).first()[0] or 0) + passed == raw, name
+        assert rejected.where(F.size("rules") == 0).count() == 0, name
 
 
 def test_schema_mismatch_fails(spark, scratch_dir):
@@ -130,13 +131,44 @@ def test_star_build_rerun_is_identical(spark, scratch_dir):
             "vw_critical_path_risk"} <= {t.name for t in spark.catalog.listTables()}
 
 
-def test_rescore_is_idempotent(spark, scratch_dir):
-    root = feeds_dir("sf0.01")
-    out = os.path.join(scratch_dir, "rescore")
-    once = jobs.rescore_project_metrics(spark, root, out)
-    stored = spark.read.parquet(os.path.join(out, "rescored"))
-    twice = scoring.rescore(stored).select("project_id", "risk_score", "risk_category")
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+def test_rescoring_reads_the_stored_table_and_writes_new_versions(spark, scratch_dir):
+    stored, out = os.path.join(scratch_dir, "stored"), os.path.join(scratch_dir, "rescored")
+    metrics = jobs.project_risk_refresh(spark, feeds_dir("sf0.01"), stored)
+    assert metrics.columns == portfolio.FACT_COLUMNS and len(metrics.columns) == 37
+    before = sorted(metrics.select("project_id", "risk_score", "risk_category").collect())
+    # Made-up wrong scores, which rescoring must replace.
+    spoilt = os.path.join(scratch_dir, "spoilt")
+    metrics.withColumn("risk_score", F.lit(0).cast("decimal(10,2)")).write.parquet(spoilt)
+    for _ in range(2):
+        assert sorted(jobs.rescore_project_metrics(spark, spoilt, out).collect()) == before
+    assert len(os.listdir(out)) == 2
+    assert spark.read.parquet(spoilt).where("risk_score <> 0").count() == 0
+
+
+def test_rebuilt_fact_drops_months_that_are_gone(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "months")
+    rows = spark.createDataFrame([(1, "2024-01"), (2, "2024-02")], "id int, update_month string")
+    sinks.write_table(rows, out, "update_month")
+    sinks.write_table(rows.where("id = 2"), out, "update_month")
+    assert [r.id for r in spark.read.parquet(out).collect()] == [2]
+
+
+def test_views_read_the_written_star(spark, scratch_dir):
+    root, out = feeds_dir("sf0.001"), os.path.join(scratch_dir, "views")
+    rows = {r.view_name: r.row_count for r in jobs.report_views_publish(spark, root, out).collect()}
+    assert rows["vw_critical_path_risk"] == jobs.critical_path_risk(spark, root).count()
+    view, direct = spark.table("vw_critical_path_risk"), jobs.critical_path_risk(spark, root)
+    assert view.exceptAll(direct).count() == 0 and direct.exceptAll(view).count() == 0
+    assert rows["vw_project_risk_summary"] == spark.read.parquet(os.path.join(root, "projects.parquet")).count()
+
+
+def test_csv_keeps_spaces_at_the_ends_of_texts(spark, scratch_dir):
+    # Made-up texts with spaces, quotes, commas and line breaks.
+    texts = [" lead", "trail ", "", None, 'say "so"', "a,b", "two\nlines", "NULL?"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    out = os.path.join(scratch_dir, "spaces")
+    sinks.export_csv(df, out)
+    assert sorted(sinks.read_csv_export(spark, out, df.schema).collect()) == sorted(df.collect())
 
 
 def test_cleaning_twice_changes_nothing(spark):

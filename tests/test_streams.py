@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 
 from sitepulse import sql as refsql
 from sitepulse.plans import jobs
+from sitepulse.sources.schemas import FEEDS
 from sitepulse.streaming import streams
 from tests.compare import assert_same, duck
 from tests.conftest import feeds_dir
@@ -95,3 +97,40 @@ def test_weather_alerts_and_intake(spark):
     root = feeds_dir("odd")
     assert_same(jobs.weather_stop_alert_stream(spark, root), duck(root), refsql.reference_sql("weather_stop_alert_stream"))
     assert_same(jobs.issue_intake_stream(spark, root), duck(root), refsql.reference_sql("issue_intake_stream"))
+
+
+def _feed_in_batches(spark, name: str, batches: list[list[dict]]) -> str:
+    """Write made-up feed rows as files that a stream takes one by one, in this order."""
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), f"{name}.parquet")
+    os.makedirs(folder)
+    for i, rows in enumerate(batches):
+        schema = FEEDS[name]
+        frame = spark.createDataFrame([tuple(row.get(f.name) for f in schema) for row in rows], schema)
+        table = frame.toArrow()
+        path = os.path.join(folder, f"{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # streams take the oldest file first
+    return os.path.dirname(folder)
+
+
+def test_stop_days_count_however_late_and_alert_once(spark):
+    day = lambda text: {"weather_id": 1, "project_id": 7, "date": dt.date.fromisoformat(text), "work_stop_flag": "Y"}
+    root = _feed_in_batches(spark, "weather_log", [
+        [day("2024-06-01")], [day("2024-08-01")], [day("2024-03-01"), day("2024-03-02"), day("2024-03-03")], [day("2024-02-28")]])
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = streams.weather_stop_alert_stream(spark, root, out_dir=out, max_files=1).collect()
+    assert sorted((str(r.alert_date), r.stops_in_window) for r in rows) == [("2024-03-02", 3), ("2024-03-03", 4)]
+    alerts = spark.read.parquet(os.path.join(out, "alerts"))
+    assert sorted(str(r.alert_date) for r in alerts.collect()) == ["2024-03-02", "2024-03-03"]
+
+
+def test_late_issues_and_reports_count(spark):
+    issue = lambda number, text: {"issue_id": number, "project_id": 7, "reported_date": dt.date.fromisoformat(text)}
+    root = _feed_in_batches(spark, "issues_ncr_rfi", [[issue(1, "2024-12-02")], [issue(2, "2024-12-09")], [issue(3, "2024-01-01")]])
+    rows = streams.issue_intake_stream(spark, root, max_files=1).collect()
+    assert sorted((str(r.week_start), r.issues) for r in rows) == [("2024-01-01", 1), ("2024-12-02", 1), ("2024-12-09", 1)]
+    report = lambda number, text: {"update_id": number, "task_id": 1, "project_id": 7, "update_date": dt.date.fromisoformat(text)}
+    root = _feed_in_batches(spark, "task_progress_updates", [
+        [report(1, "2024-12-02")], [report(2, "2024-12-02")], [report(3, "2024-08-04")]])  # 120 days late
+    rows = streams.blocked_reports_weekly_stream(spark, root, max_files=1).collect()
+    assert sorted((str(r.week_start), r.reports) for r in rows) == [("2024-07-29", 1), ("2024-12-02", 2)]
