@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
-from sitepulse.operators import (approx, calibration, graph, history, learn, metrics, model, quality, reports,
+from sitepulse.operators import (approx, calibration, closing, graph, history, learn, metrics, model, quality, reports,
                                  scoring, timeseries)
 from sitepulse.plans import portfolio
 from sitepulse.sources import sinks, storage
@@ -260,6 +260,11 @@ def issue_audit_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports.issue_audit_counts(_feed(spark, feeds_dir, "issues_ncr_rfi"))
 
 
+def issue_closing_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return closing.issue_closing_times(_feed(spark, feeds_dir, "issues_ncr_rfi"),
+                                       _feed(spark, feeds_dir, "issue_status_history"))
+
+
 # --- Audits ------------------------------------------------------------------------------------
 
 def source_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def read_feed(spark: SparkSession, name: str, root: str, fmt: str = "parquet", s
     ``strict`` refuses a Parquet feed whose stored types differ from the
     declared ones instead of casting them.
     """
-    schema = schemas.FEEDS[name]
+    schema = (schemas.FEEDS | schemas.LOGS)[name]
     path = feed_path(root, name, fmt)
     if fmt == "parquet":
         raw = spark.read.parquet(path)

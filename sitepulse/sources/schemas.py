@@ -64,6 +64,12 @@ FEEDS: dict[str, T.StructType] = {
     "task_dependencies": TASK_DEPENDENCIES,
 }
 
+# Change logs kept beside the feeds.
+LOGS: dict[str, T.StructType] = {
+    "issue_status_history": _schema(
+        ("change_id", T.LongType()), ("issue_id", T.LongType()), ("change_date", T.DateType()), ("new_status", T.StringType())),
+}
+
 # Key column of each feed (task_dependencies has none).
 FEED_KEYS = {
     "projects": "project_id",

@@ -9,12 +9,12 @@ from decimal import Decimal
 
 import duckdb
 
-from sitepulse.sources.schemas import FEEDS
+from sitepulse.sources.schemas import FEEDS, LOGS
 
 
 def duck(feeds_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in FEEDS:
+    for name in [*FEEDS, *LOGS]:
         path = os.path.join(feeds_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
