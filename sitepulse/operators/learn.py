@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
 from sitepulse.operators import metrics, model, timeseries
+from sitepulse.sources import storage
 
 PROJECT_FEATURES = [
     "total_tasks", "critical_tasks_count", "avg_completion_pct", "avg_progress_velocity",
@@ -60,7 +61,7 @@ def delay_risk_classifier(features: DataFrame) -> DataFrame:
     status = F.col("current_project_status")
     label = (F.when(L.is_label(status, "Delayed") | L.is_label(status, "Critical"), 1.0)
              .when(L.is_label(status, "On Track"), 0.0))
-    data = features.withColumn("label", label)
+    data = storage.materialize(features.withColumn("label", label), "features")
     train = data.where(F.col("label").isNotNull() & ~_holdout("project_id"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
                             elasticNetParam=0.0, probabilityCol="_prob")
@@ -120,7 +121,7 @@ def task_overrun_model(tasks: DataFrame, updates: DataFrame) -> DataFrame:
     feats = task_overrun_features(tasks, updates)
     labels = timeseries.task_completion_slippage(tasks, updates).where(F.col("slip_days").isNotNull()) \
         .select("task_id", F.when(F.col("slip_days") > 0, 1.0).otherwise(0.0).alias("label"))
-    data = feats.join(labels, "task_id", "left")
+    data = storage.materialize(feats.join(labels, "task_id", "left"), "features")
     train = data.where(F.col("label").isNotNull() & ~_holdout("task_id"))
     imputed = [f"_{c}_f" for c in TASK_NUMERIC]
     pipeline = Pipeline(stages=[
@@ -145,8 +146,9 @@ def project_segmentation(features: DataFrame, k: int = 4, seed: int = 7) -> Data
 
     Each segment is labelled by the feature it most exceeds the portfolio on.
     """
-    data = features.withColumn(
-        "blocked_pct", F.when(F.col("total_tasks") > 0, 100.0 * F.col("blocked_tasks_count") / F.col("total_tasks")))
+    data = storage.materialize(features.withColumn(
+        "blocked_pct", F.when(F.col("total_tasks") > 0, 100.0 * F.col("blocked_tasks_count") / F.col("total_tasks"))),
+        "features")
     imputed = [f"_{c}_f" for c in SEGMENT_FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=SEGMENT_FEATURES, outputCols=imputed, strategy="median"),

@@ -516,7 +516,13 @@ def project_risk_live(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def project_risk_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = _feeds(spark, feeds_dir)
-    return history.project_risk_history(f.projects, f.tasks, f.task_progress_updates, f.issues_ncr_rfi, f.weather_log)
+    return history.project_risk_history(f.projects, f.tasks, f.task_progress_updates, f.issues_ncr_rfi, f.weather_log,
+                                        _feed(spark, feeds_dir, "issue_status_history"),
+                                        _feed(spark, feeds_dir, "project_end_history"))
+
+
+def risk_score_backtest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return history.risk_score_backtest(project_risk_history(spark, feeds_dir), _feed(spark, feeds_dir, "projects"))
 
 
 def risk_category_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -68,6 +68,9 @@ FEEDS: dict[str, T.StructType] = {
 LOGS: dict[str, T.StructType] = {
     "issue_status_history": _schema(
         ("change_id", T.LongType()), ("issue_id", T.LongType()), ("change_date", T.DateType()), ("new_status", T.StringType())),
+    "project_end_history": _schema(
+        ("revision_id", T.LongType()), ("project_id", T.LongType()), ("revision_date", T.DateType()),
+        ("revised_end_date", T.DateType())),
 }
 
 # Key column of each feed (task_dependencies has none).

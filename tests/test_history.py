@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators import approx, history, learn, timeseries
 from sitepulse.plans import jobs
-from sitepulse.sources.feeds import load_feeds
-from sitepulse.sources.schemas import FEEDS
+from sitepulse.sources.feeds import load_feeds, read_feed
+from sitepulse.sources.schemas import FEEDS, LOGS
 from tests.conftest import feeds_dir
 
 
@@ -18,7 +18,8 @@ def test_history_keeps_projects_without_reports(spark):
     feeds = load_feeds(spark, feeds_dir("sf0.001"))
     silent = feeds.projects.select("project_id").first().project_id
     updates = feeds.task_progress_updates.where(F.col("project_id") != silent)
-    rows = history.project_risk_history(feeds.projects, feeds.tasks, updates, feeds.issues_ncr_rfi, feeds.weather_log)
+    rows = history.project_risk_history(feeds.projects, feeds.tasks, updates, feeds.issues_ncr_rfi, feeds.weather_log,
+                                        *(read_feed(spark, log, feeds_dir("sf0.001")) for log in LOGS))
     assert rows.select("project_id").distinct().count() == feeds.projects.count()
     assert rows.where(F.col("project_id") == silent).count() == 1
 
@@ -36,6 +37,23 @@ def test_category_periods_cover_every_week_once(spark):
     assert sum(r.is_current for r in got) == len({r.project_id for r in got})
 
 
+def test_backtest_counts_later_slips(spark):
+    root = feeds_dir("sf0.01")
+    planned = {r.project_id: r.planned_end_date for r in load_feeds(spark, root).projects.collect()}
+    weekly = {(r.project_id, r.week_start): r for r in jobs.project_risk_history(spark, root).collect()}
+    slips: dict[str, list[int]] = {}
+    for (project, week), row in weekly.items():
+        later, delay = weekly.get((project, week + dt.timedelta(91))), row.actual_delay_days or 0
+        if later and week + dt.timedelta(6) < planned[project] + dt.timedelta(delay):
+            slips.setdefault(row.risk_category, []).append((later.actual_delay_days or 0) - delay)
+    rows = jobs.risk_score_backtest(spark, root).collect()
+    assert {r.risk_category: r.cases for r in rows} == {c: len(s) for c, s in slips.items()} and rows
+    for r in rows:
+        own = slips[r.risk_category]
+        assert abs(float(r.slipped_pct) - 100 * sum(x > 0 for x in own) / len(own)) <= 0.00501
+        assert abs(float(r.avg_further_delay) - sum(own) / len(own)) <= 0.00501
+
+
 def _updates(spark, rows: list[dict]):
     """Made-up progress reports."""
     schema = FEEDS["task_progress_updates"]
