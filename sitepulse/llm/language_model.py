@@ -45,7 +45,7 @@ class Block:
     def keys(self) -> list[np.ndarray]:
         a, b = np.divmod(self.pairs, max(len(self.words), 1))
         with np.errstate(over="ignore"):
-            return [W.mix(self.words), W.mix(self.words[a] * np.uint64(W._ODD) + self.words[b] + np.uint64(1))]
+            return [W.mix(self.words), W.mix(self.words[a] * np.uint64(W.ODD) + self.words[b] + np.uint64(1))]
 
     def trained(self, train: np.ndarray) -> list[np.ndarray]:
         """How often each word and each pair occurs in the texts marked by ``train``."""

@@ -101,7 +101,7 @@ def _sketch(size: int):
             signature[:] = None
             if len(full):
                 prints[0, full] = np.add.reduceat(W.mix(hashes), first[full])
-                prints[1, full] = np.add.reduceat(W.mix(hashes ^ np.uint64(W._ODD)), first[full])
+                prints[1, full] = np.add.reduceat(W.mix(hashes ^ np.uint64(W.ODD)), first[full])
                 signature[full] = [row.tobytes() for row in _signatures(hashes, np.append(first[full], first[-1]))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n), pa.array(prints[0].view(np.int64)),

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 18
 SLICE_BYTES = 8 << 20
-_ODD = 0x9E3779B97F4A7C15
+ODD = 0x9E3779B97F4A7C15
 
 
 def _table(is_word, lower: bool, marks: bytes = b"") -> tuple[bytes, bytes, bytes]:
@@ -66,7 +66,7 @@ def _weights() -> tuple[np.ndarray, np.ndarray]:
         steps[0] = 1
         return np.multiply.accumulate(steps)
 
-    return powers(_ODD), powers(pow(_ODD, -1, 1 << 64))
+    return powers(ODD), powers(pow(ODD, -1, 1 << 64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -91,7 +91,7 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
             total = np.uint64(0)
             for at in range(lo, hi, BLOCK_BYTES):
                 part = data[at:min(at + BLOCK_BYTES, hi)]
-                step = np.uint64(pow(_ODD, at - lo, 1 << 64))
+                step = np.uint64(pow(ODD, at - lo, 1 << 64))
                 total += ((part + np.uint64(1)) * up[:len(part)]).sum(dtype=np.uint64) * step
             out[i] = total
         else:
@@ -170,7 +170,7 @@ def runs(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.
     with np.errstate(over="ignore"):
         out = hashes[:len(hashes) - n + 1].copy()
         for k in range(1, n):
-            out = out * np.uint64(_ODD) + hashes[k:len(hashes) - n + 1 + k]
+            out = out * np.uint64(ODD) + hashes[k:len(hashes) - n + 1 + k]
         out = mix(out)
     last = np.repeat(first[1:], np.diff(first))[:len(out)]
     at = np.flatnonzero(np.arange(len(out)) + n <= last)
