@@ -2,8 +2,9 @@
 
 A window belongs to the bucket of its minimiser, the least hash among its runs of
 ``SEED`` words. Consecutive windows mostly share it, so they travel together as one
-string of words. Inside a bucket, strings are sorted by the first document that has
-them; the first sight of a window then names the least document it starts in.
+string of words, compressed with the others of their bucket. Inside a bucket, strings
+are sorted by the first document that has them; the first sight of a window then names
+the least document it starts in.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from sitepulse.llm import words as W
 from sitepulse.llm.tasks import map_arrow
 
 SEED = 3
+#: Bytes of text whose strings meet in one bucket.
+BUCKET_BYTES = 16 << 20
 
 
 def _minimisers(w: W.Words, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,8 +41,15 @@ def _minimisers(w: W.Words, span: int) -> tuple[np.ndarray, np.ndarray]:
     return windows, seeds[windows]
 
 
-def _pack(span: int):
-    """Strings of consecutive windows with one minimiser; equal strings of a slice are one row."""
+def _compressed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _pack(span: int, buckets: int):
+    """Strings of consecutive windows with one minimiser, by bucket; equal strings of a slice are one row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
             w = W.split(batch.column("text"))
@@ -60,10 +71,16 @@ def _pack(span: int):
                 docs.append(doc)
                 at.append(place)
             groups, docs, at = zip(*rows.values())
-            yield pa.RecordBatch.from_pydict({
+            table = pa.table({
                 "group": pa.array(groups, pa.int64()), "least": pa.array(map(min, docs), pa.int64()),
                 "text": pa.array(list(rows), pa.binary()).cast(pa.string()),
                 "docs": pa.array(docs, pa.list_(pa.int64())), "places": pa.array(at, pa.list_(pa.int32()))})
+            bucket = np.array(groups) % buckets
+            order = np.argsort(bucket, kind="stable")
+            table, (numbers, first) = table.take(pa.array(order)), np.unique(bucket[order], return_index=True)
+            ends = np.append(first[1:], len(order))
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(numbers, pa.int64()), "rows": pa.array(
+                [_compressed(table.slice(a, b - a)) for a, b in zip(first.tolist(), ends.tolist())], pa.binary())})
     return run
 
 
@@ -90,16 +107,17 @@ def _find(span: int):
                 if at >= 0:
                     yield doc, place + at, place + len(owners) - 1 + span
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in W.whole_groups(batches):
-            group = rows.column("group").to_numpy()
-            several = np.diff(rows.column("docs").offsets.to_numpy()) > 1
-            several[1:] |= group[1:] == group[:-1]
-            several[:-1] |= group[1:] == group[:-1]
-            found = list(covered(rows.take(pa.array(np.flatnonzero(several))).to_pylist()))
-            docs, start, stop = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_pydict({"id": pa.array(docs, pa.int64()), "start": pa.array(start, pa.int32()),
-                                              "stop": pa.array(stop, pa.int32())})
+    def run(bucket: pa.Table) -> pa.Table:
+        rows = pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in bucket.column("rows"))
+        rows = rows.sort_by([("group", "ascending"), ("least", "ascending")])
+        group = rows.column("group").to_numpy()
+        several = pc.list_value_length(rows.column("docs")).to_numpy() > 1
+        several[1:] |= group[1:] == group[:-1]
+        several[:-1] |= group[1:] == group[:-1]
+        found = list(covered(rows.take(pa.array(np.flatnonzero(several))).to_pylist()))
+        docs, start, stop = zip(*found) if found else ((), (), ())
+        return pa.table({"id": pa.array(docs, pa.int64()), "start": pa.array(start, pa.int32()),
+                         "stop": pa.array(stop, pa.int32())})
     return run
 
 
@@ -133,10 +151,10 @@ def without_repeated_passages(docs: DataFrame, carry: list[str], span: int = 13,
     held = {f"carried_{i}": c for i, c in enumerate(carry)}
     rows = docs.select(*(F.col(c).alias(h) for h, c in held.items()), F.col("doc_id").cast("long").alias("id"),
                        F.col(text).alias("text"))
-    packed = map_arrow(rows.select("id", "text").where("id IS NOT NULL"), _pack(span),
-                       "group long, least long, text string, docs array<long>, places array<int>")
-    found = map_arrow(packed.repartition("group").sortWithinPartitions("group", "least"), _find(span),
-                      "id long, start int, stop int")
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    packed = map_arrow(rows.select("id", "text").where("id IS NOT NULL"), _pack(span, size // BUCKET_BYTES + 1),
+                       "bucket long, rows binary")
+    found = packed.groupBy("bucket").applyInArrow(_find(span), "id long, start int, stop int")
     spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     joined = rows.join(spans, "id", "left").drop("id")
     done = map_arrow(joined, _remove, ", ".join(
