@@ -9,7 +9,7 @@ the least document it starts in.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -86,7 +86,7 @@ def _pack(span: int, buckets: int):
 
 def _find(span: int):
     """Word ranges of documents covered by windows that start in an earlier document too."""
-    def covered(rows: list[dict]) -> Iterator[tuple[int, int, int]]:
+    def covered(rows: Iterable[dict]) -> Iterator[tuple[int, int, int]]:
         seen: dict[str, int] = {}  # the windows of one minimiser, with their least document
         group = None
         for row in rows:
@@ -109,12 +109,11 @@ def _find(span: int):
 
     def run(bucket: pa.Table) -> pa.Table:
         rows = pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in bucket.column("rows"))
-        rows = rows.sort_by([("group", "ascending"), ("least", "ascending")])
-        group = rows.column("group").to_numpy()
-        several = pc.list_value_length(rows.column("docs")).to_numpy() > 1
-        several[1:] |= group[1:] == group[:-1]
-        several[:-1] |= group[1:] == group[:-1]
-        found = list(covered(rows.take(pa.array(np.flatnonzero(several))).to_pylist()))
+        # only minimisers seen more than once can hold a repeat; the rest goes before anything is sorted
+        _, place = W.indexed(rows.column("group").to_numpy())
+        several = (np.bincount(place)[place] > 1) | (pc.list_value_length(rows.column("docs")).to_numpy() > 1)
+        rows = rows.filter(pa.array(several)).sort_by([("group", "ascending"), ("least", "ascending")])
+        found = [hit for hit in covered(row for part in rows.to_batches(10_000) for row in part.to_pylist())]
         docs, start, stop = zip(*found) if found else ((), (), ())
         return pa.table({"id": pa.array(docs, pa.int64()), "start": pa.array(start, pa.int32()),
                          "stop": pa.array(stop, pa.int32())})
