@@ -2,16 +2,21 @@
 
 Every rule compares one share of a text (symbols, repeated words, repeated lines,
 capitals, word length) with a cutoff. Cutoffs are chosen per stratum on labelled
-documents. For each candidate, the exact binomial tail tells how likely the
-observed number of rejected good documents would be if the true rejection rate
-were above the limit; only candidates for which that is unlikely, corrected for
-the number of candidates tried, may be used. A stratum with too few labels to
-prove anything gets no cutoff, so nothing is rejected there by these rules.
+documents, one after the other: the bad documents and half of the good ones tell which
+cutoff to tighten next, and the other half tells whether the rules together may go that far.
+There, the exact binomial tail tells how likely the observed number of rejected good
+documents would be if the true rejection rate were above the limit. The first step for
+which that is not unlikely enough ends the search. As the second half has no say in the
+order of the steps, only the number of strata has to be corrected for. A stratum with too
+few labels to prove anything (about 170 good ones, if there are four strata) gets no cutoff,
+so nothing is rejected there by these rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.sources.storage import Scratch
@@ -27,6 +32,9 @@ RULES = {
     "short words": ("n_words", "word_chars", [0.2, 0.25, 0.3, 0.35, 0.4, 0.5, 0.7]),
 }
 
+#: Stands for the level of a rule without a cutoff; above all levels.
+OFF = 99
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
@@ -84,32 +92,51 @@ def cutoffs(counts: DataFrame, labels: DataFrame, rejected: float = 0.05,
     """(stratum, limits): per stratum of ``counts``, the chosen cutoff of each rule that has one.
 
     With probability 1 - ``doubt``, the rules together reject at most the share
-    ``rejected`` of the good documents of any stratum. Among admissible cutoffs, the
-    one with the most labelled bad documents rejected wins, each good one counting
-    ``price`` times against it; ties go to the loosest.
+    ``rejected`` of the good documents of any stratum. Each step takes the cutoff after which
+    most labelled bad documents are rejected, each good one counting ``price`` times
+    against it; ties go to the loosest.
     """
-    shares = F.array(*(F.struct(F.lit(name).alias("rule"), F.try_divide(over, under).alias("value"),
-                                F.array(*map(F.lit, tried)).alias("tried"))
-                       for name, (over, under, tried) in RULES.items()))
+    scratch = Scratch(counts.sparkSession, "cutoffs")
     marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    seen = (counts.join(marks, "doc_id").select("stratum", "quality", F.inline(shares))
-            .withColumn("above", F.size(F.filter("tried", lambda c: c < F.col("value"))))
-            .groupBy("stratum", "rule", "tried", "above")
-            .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
-    # a row for each cutoff, with the documents above it
-    ladder = (seen.groupBy("stratum", "rule", "tried")
-              .agg(F.sum("good").alias("n"), F.collect_list(F.struct("above", "good", "bad")).alias("steps"))
-              .select("stratum", "rule", "n", "steps", F.posexplode("tried").alias("place", "cutoff"))
-              .withColumns({c: F.expr(f"aggregate(steps, 0L, (s, x) -> s + if(x.above > place, x.{c}, 0L))")
-                            for c in ("good", "bad")}))
-    rate = rejected / len(RULES)
-    tests = ladder.select("stratum", "rule", "cutoff").count()
-    proven = ladder.where((F.col("good") <= rate * F.col("n")) & (F.col("bad") > price * F.col("good"))) \
-        .where(_tail("good", "n", rate) <= F.log(F.lit(doubt / max(tests, 1))))
-    best = proven.groupBy("stratum", "rule").agg(
-        F.max(F.struct((F.col("bad") - price * F.col("good")).alias("gain"), "cutoff")).alias("best"))
-    return best.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "best.cutoff"))).alias("limits"))
+    above = F.array(*(F.size(F.filter(F.array(*map(F.lit, tried)), lambda c: c < F.try_divide(over, under)))
+                      for over, under, tried in RULES.values()))
+    good, second = F.col("quality") == 1, F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
+    seen = scratch.save("labelled", counts.join(marks, "doc_id").groupBy("stratum", above.alias("above")).agg(
+        F.count_if(~good).alias("bad"), F.count_if(good & ~second).alias("chosen_on"), F.count_if(good & second).alias("proven_on")))
+    strata = seen.where("proven_on > 0").select("stratum").distinct().count()
+
+    def proven(k: str, n: str) -> Column:
+        return F.when(F.col(k) <= rejected * F.col(n), _tail(k, n, rejected) <= F.log(F.lit(doubt / max(strata, 1))))
+
+    # A rule's level is how many of its cutoffs a text must be above to fail. Texts that fail
+    # already count at the level OFF of every rule, so sums from there down cover all rules together.
+    off = F.array_repeat(F.lit(OFF), len(RULES))
+    fails = F.exists(F.zip_with("above", "levels", lambda a, level: a >= level), lambda x: x)
+    every = Window.partitionBy("stratum", "rule")
+    down = every.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gain = F.col("bad") - 2 * price * F.col("chosen_on")
+    steps = [seen.select(F.col("stratum").alias("of")).distinct().withColumn("levels", off)]
+    while len(steps) == 1 or not steps[-1].isEmpty():
+        options = (seen.join(steps[-1], F.col("stratum").eqNullSafe(F.col("of")))
+                   .select("stratum", "levels", "bad", "chosen_on", "proven_on",
+                           F.posexplode(F.when(fails, off).otherwise(F.col("above"))).alias("rule", "level"))
+                   .groupBy("stratum", "levels", "rule", "level")
+                   .agg(*(F.sum(c).alias(c) for c in ("bad", "chosen_on", "proven_on")))
+                   .withColumns({"n_chosen_on": F.sum("chosen_on").over(every), "n_proven_on": F.sum("proven_on").over(every)})
+                   .withColumns({c: F.sum(c).over(down) for c in ("bad", "chosen_on", "proven_on")}))
+        best = (options.where((F.col("level") > 0) & (gain > 0)).where(proven("chosen_on", "n_chosen_on"))
+                .groupBy("stratum", "levels")
+                .agg(F.max(F.struct(gain.alias("gain"), "level", "rule", "proven_on", "n_proven_on")).alias("best"))
+                .select("stratum", "levels", "best.*"))
+        tighter = F.transform("levels", lambda level, i: F.when(i == F.col("rule"), F.col("level")).otherwise(level))
+        steps.append(scratch.save(f"step-{len(steps)}", best.where(F.col("level") < OFF).where(proven("proven_on", "n_proven_on"))
+                                  .select(F.col("stratum").alias("of"), tighter.alias("levels"))))
+    taken = reduce(DataFrame.union, (step.withColumn("step", F.lit(i)) for i, step in enumerate(steps[1:])))
+    limits = F.map_from_entries(F.array_compact(F.array(*(
+        F.when(F.col("levels")[i] < OFF, F.struct(F.lit(name).alias("rule"), F.array(*map(F.lit, tried))[F.col("levels")[i] - 1].alias("cutoff")))
+        for i, (name, (_, _, tried)) in enumerate(RULES.items())))))
+    return taken.groupBy(F.col("of").alias("stratum")).agg(F.max_by("levels", "step").alias("levels")) \
+        .select("stratum", limits.alias("limits"))
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, carry: list[str], stratum: str = "lang",

@@ -56,6 +56,27 @@ def test_cutoffs_spare_good_documents(spark):
     assert chosen["en"]["symbols per word"] == max(c for c in RULES["symbols per word"][2] if c < 0.9)
 
 
+def test_few_hundred_labels_allow_cutoffs(spark):
+    # Made-up counts: per language 300 to 500 good labels and 40 bad ones, half full of symbols, half of capitals.
+    rows = [(1000 * k + i, lang, 100, 500, 90 if i < 20 else i % 3, 300 if 20 <= i < 40 else i % 20, 10, 0, 0)
+            for k, (lang, n) in enumerate({"de": 300, "es": 400, None: 500, "few": 50}.items()) for i in range(n + 40)]
+    counts = spark.createDataFrame(rows, "doc_id long, stratum string, n_words long, word_chars long, n_symbols long, "
+                                         "n_capitals long, n_lines long, n_dup_lines long, n_repeat_words long")
+    labels = counts.select("doc_id", (F.col("doc_id") % 1000 >= 40).cast("int").alias("quality"))
+    chosen = {r.stratum: r.limits for r in cutoffs(counts, labels).collect()}
+    assert chosen == dict.fromkeys(["de", "es", None], {"symbols per word": 0.5, "capital letters": 0.5})
+
+
+def test_rules_together_spare_good_documents(spark):
+    # Made-up counts: each of two rules alone would reject 3 % of the good documents, both together 6 %.
+    rows = [(i, "en", 100, 500, 90 if i % 100 < 3 or i >= 9000 else 0, 300 if 3 <= i % 100 < 6 or i >= 14_000 else 0, 10, 0, 0)
+            for i in range(19_000)]
+    counts = spark.createDataFrame(rows, "doc_id long, stratum string, n_words long, word_chars long, n_symbols long, "
+                                         "n_capitals long, n_lines long, n_dup_lines long, n_repeat_words long")
+    labels = counts.select("doc_id", (F.col("doc_id") < 9000).cast("int").alias("quality"))
+    assert [len(r.limits) for r in cutoffs(counts, labels).collect()] == [1]
+
+
 def test_test_items_are_found_as_windows(spark):
     draw = random.Random(9)
     items = {f"i{k}": sentence(draw, n, 30) for k, n in enumerate((40, 25, 13, 14, 5, 1, 0, 30))}
