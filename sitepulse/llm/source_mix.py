@@ -76,13 +76,13 @@ def mix(docs: DataFrame, carry: list[str], weights: list[int] = [5, 2, 1], most:
               .withColumn("rank", F.when((F.col("rest") > 0) & F.col("size").between(1, F.col("missing")), _rank(F.col("rest"))))
               .withColumn("step", F.floor(F.col("rank") * STEPS)))
 
-    # the step of ranks in which a source's missing words are reached, and those words
+    # the step of ranks in which a source's missing words are exceeded, if any, and the words before it
     up_to = Window.partitionBy("of").orderBy("step")
     steps = (ranked.where("rank IS NOT NULL").groupBy("of", "step", "missing").agg(F.sum("size").alias("words"))
              .withColumn("total", F.sum("words").over(up_to)))
-    edge = scratch.save("edges", steps.where("total > missing").groupBy(F.col("of").alias("edge_of")).agg(
-        F.min("step").alias("edge"), F.min(F.struct("step", (F.col("total") - F.col("words")).alias("before")))["before"]
-        .alias("before")))
+    over = F.when(F.col("total") > F.col("missing"), F.struct("step", (F.col("total") - F.col("words")).alias("before")))
+    edge = scratch.save("edges", steps.groupBy(F.col("of").alias("edge_of")).agg(
+        F.min(over)["step"].alias("edge"), F.coalesce(F.min(over)["before"], F.sum("words")).alias("before")))
     placed = ranked.join(edge, F.col("of").eqNullSafe(F.col("edge_of")), "left")
     within = Window.partitionBy("of").orderBy("rank", "id")
     last = (placed.where("step = edge").withColumn("reached", F.col("before") + F.sum("size").over(within))
@@ -95,8 +95,9 @@ def mix(docs: DataFrame, carry: list[str], weights: list[int] = [5, 2, 1], most:
         (F.col("step") == F.col("edge")) & (F.struct("rank", "id") <= F.col("last")), F.lit(False)))
     taken = placed.withColumn("first", first)
 
-    # of the documents left, the one nearest to the words still missing, if it helps
-    gap = F.col("missing") - F.col("reached")
+    # of the documents left, the one nearest to the words still missing, if it helps; where all
+    # documents are longer than what is missing, nothing is reached yet
+    gap = F.col("missing") - F.coalesce("reached", F.lit(0))
     fits = scratch.save("fits", taken.where(~F.col("first") & (F.abs(gap - F.col("size")) < gap)).groupBy(F.col("of").alias("fit_of"))
                         .agg(F.min(F.struct(F.abs(gap - F.col("size")).alias("off"), "rank", "id"))["id"].alias("fit")))
     extra = F.col("first") | F.coalesce(F.col("id") == F.col("fit"), F.lit(False))

@@ -77,6 +77,16 @@ def test_mix_reaches_its_targets(spark):
     assert {r.doc_id: r.copies for r in rows} == {r.doc_id: r.copies for r in again.collect()}
 
 
+def test_mix_takes_a_document_longer_than_what_is_missing(spark):
+    # One long document dominates "a", and "b" has no other; "c" is the large source that gives words away.
+    sizes = {"a": [900, 100], "b": [1000], "c": [10] * 190}
+    docs = spark.createDataFrame([(i, "w " * n, "en", s, 0) for i, (s, n) in enumerate((s, n) for s in sizes for n in sizes[s])], SCHEMA)
+    rows = mix(docs, ["source"], weights=[8, 9, 22]).collect()
+    taken = {s: sum(r.copies * r.size for r in rows if r.source == s) for s in sizes}
+    assert {r.source: round(r.target) for r in rows} == {"a": 800, "b": 900, "c": 2200}
+    assert taken["a"] in (900, 1000) and taken["b"] == 1000 and taken["c"] == 2200
+
+
 def test_pipeline_stages(spark):
     tables = feeds_dir("sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
