@@ -5,6 +5,8 @@ taken. The whole part of that number is given to every document. For the rest,
 documents draw a random number and are ranked by its odds, divided by the odds of
 their inclusion (Pareto order sampling); the first in rank are taken until the words
 still missing are reached. The last place goes to the document that fits best.
+Inclusion is in proportion to a document's weight; without weights, all documents of a
+source are equally likely.
 """
 
 from __future__ import annotations
@@ -41,15 +43,35 @@ def source_targets(sizes: DataFrame, weights: list[int], most: float) -> DataFra
         "source", "source_size", F.least("most", F.max("level").over(everything) * F.col("weight")).alias("target"))
 
 
-def _rank(rest: Column) -> Column:
-    """Pareto ranking variable q / (1 + q) in (0, 1), of inclusion probability ``rest``."""
+def _rank(chance: Column) -> Column:
+    """Pareto ranking variable q / (1 + q) in (0, 1), of inclusion probability ``chance``."""
     draw = F.col("draw")
-    odds = (draw / (1 - draw)) / (rest / (1 - rest))
+    odds = (draw / (1 - draw)) / (chance / (1 - chance))
     return odds / (1 + odds)
 
 
+def _levels(drawn: DataFrame, scratch: Scratch) -> DataFrame:
+    """(level_of, level): per source, the inclusion probability that a unit of weight gives.
+
+    The expected words are then the missing ones. As no probability exceeds 1, each round
+    sets documents that are certain apart and spreads what they leave over the others.
+    """
+    certain = F.coalesce(F.col("doc_weight") * F.col("level") >= 1, F.lit(False))
+    levels = drawn.select(F.col("of").alias("level_of")).distinct().withColumn("level", F.lit(0.0))
+    counts = [-1]  # certain documents in each round
+    while len(counts) < 3 or counts[-1] > counts[-2]:
+        levels = scratch.save(f"levels-{len(counts)}", (
+            drawn.join(levels, F.col("of").eqNullSafe(F.col("level_of"))).groupBy("level_of", "level", "missing").agg(
+                F.count_if(certain).alias("sure"), F.sum(F.when(certain, F.col("size")).otherwise(0)).alias("words"),
+                F.sum(F.when(~certain, F.col("size") * F.col("doc_weight"))).alias("free"))
+            .select("level_of", F.coalesce((F.col("missing") - F.col("words")) / F.col("free"), "level").alias("level"), "sure")))
+        counts.append(levels.agg(F.coalesce(F.sum("sure"), F.lit(0))).first()[0])
+        levels = levels.drop("sure")
+    return levels
+
+
 def mix(docs: DataFrame, carry: list[str], weights: list[int] = [5, 2, 1], most: int = 3, seed: int = 0,
-        text: str = "text") -> DataFrame:
+        text: str = "text", doc_weight: str | None = None) -> DataFrame:
     """Decide how many copies of each row of ``docs`` (doc_id, source, text) a mix takes.
 
     Returns the columns ``carry`` with ``size`` (words; NULL texts have none),
@@ -58,6 +80,9 @@ def mix(docs: DataFrame, carry: list[str], weights: list[int] = [5, 2, 1], most:
     fill. The draw depends on ``doc_id`` and ``seed`` alone, so reruns agree, and rows that
     repeat an id are taken alike. Documents without words get their source's whole copies.
     NULL is a source like any other.
+
+    The column ``doc_weight`` tells how likely documents are drawn beyond the whole copies,
+    relative to others of their source. Without a positive weight they are not drawn.
     """
     scratch = Scratch(docs.sparkSession, "source-mix")
     held = {f"carried_{i}": c for i, c in enumerate(carry)}
@@ -65,15 +90,19 @@ def mix(docs: DataFrame, carry: list[str], weights: list[int] = [5, 2, 1], most:
     unit = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
     sized = scratch.save("sizes", docs.select(
         *(F.col(c).alias(h) for h, c in held.items()), F.col("doc_id").alias("id"), "source", words.alias("size"),
-        unit.alias("draw")))
+        unit.alias("draw"), (F.col(doc_weight).cast("double") if doc_weight else F.lit(1.0)).alias("doc_weight")))
     share = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = scratch.save("targets", source_targets(sized, weights, most)
                            .withColumn("whole", F.least(F.floor(share), F.lit(most)))
                            .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
                            .withColumn("rest", share - F.col("whole"))
                            .withColumnRenamed("source", "of"))
-    ranked = (sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
-              .withColumn("rank", F.when((F.col("rest") > 0) & F.col("size").between(1, F.col("missing")), _rank(F.col("rest"))))
+    ranked, chance = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))), F.col("rest")
+    drawn = (F.col("rest") > 0) & F.col("size").between(1, F.col("missing")) & (F.col("doc_weight") > 0)
+    if doc_weight:
+        ranked = ranked.join(_levels(ranked.where(drawn), scratch), F.col("of").eqNullSafe(F.col("level_of")), "left")
+        chance = F.least(F.col("doc_weight") * F.col("level"), F.lit(1 - 1e-9))
+    ranked = (ranked.withColumn("rank", F.when(drawn, _rank(chance)))
               .withColumn("step", F.floor(F.col("rank") * STEPS)))
 
     # the step of ranks in which a source's missing words are exceeded, if any, and the words before it
@@ -98,7 +127,8 @@ def mix(docs: DataFrame, carry: list[str], weights: list[int] = [5, 2, 1], most:
     # of the documents left, the one nearest to the words still missing, if it helps; where all
     # documents are longer than what is missing, nothing is reached yet
     gap = F.col("missing") - F.coalesce("reached", F.lit(0))
-    fits = scratch.save("fits", taken.where(~F.col("first") & (F.abs(gap - F.col("size")) < gap)).groupBy(F.col("of").alias("fit_of"))
+    left = taken.where(~F.col("first") & (F.col("doc_weight") > 0) & (F.abs(gap - F.col("size")) < gap))
+    fits = scratch.save("fits", left.groupBy(F.col("of").alias("fit_of"))
                         .agg(F.min(F.struct(F.abs(gap - F.col("size")).alias("off"), "rank", "id"))["id"].alias("fit")))
     extra = F.col("first") | F.coalesce(F.col("id") == F.col("fit"), F.lit(False))
     return (taken.join(fits, F.col("of").eqNullSafe(F.col("fit_of")), "left")

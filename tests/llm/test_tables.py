@@ -87,6 +87,17 @@ def test_mix_takes_a_document_longer_than_what_is_missing(spark):
     assert taken["a"] in (900, 1000) and taken["b"] == 1000 and taken["c"] == 2200
 
 
+def test_mix_draws_documents_by_weight(spark):
+    # Half of the words of "a" are wanted: heavy documents are certain, the others are drawn three to one.
+    weights = [100.0] + [3.0] * 4 + [1.0] * 4 + [None]
+    docs = spark.createDataFrame([(i, "w " * 10, "en", "ab"[i % 2], 0) for i in range(2000)], SCHEMA) \
+        .withColumn("liked", F.array(*map(F.lit, weights))[F.floor(F.col("doc_id") / 2).cast("int") % 10])
+    rows = mix(docs, ["source", "liked"], weights=[1, 3], doc_weight="liked").where("source = 'a'").collect()
+    taken = {w: sum(r.copies for r in rows if r.liked == w) for w in set(weights)}
+    assert sum(taken.values()) == 500 and taken[100.0] == 100 and taken[None] == 0
+    assert abs(taken[3.0] - 300) < 40 and abs(taken[1.0] - 100) < 40
+
+
 def test_pipeline_stages(spark):
     tables = feeds_dir("sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
