@@ -1,4 +1,4 @@
-"""Quality classifier: a factorisation machine over hashed words and figures of a text's structure.
+"""Quality classifier: a factorisation machine over hashed words, figures of a text's structure, and metadata.
 
 Every feature has a weight and a short vector. Besides the weighted sum of its features, a
 text scores the products of all feature pairs, each weighted by the dot product of their
@@ -8,12 +8,12 @@ its cost grows with the number of features, not of pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm import words as W
@@ -44,10 +44,16 @@ class Features:
     first: np.ndarray
 
 
-def features(texts: pa.Array) -> Features:
-    """Share of each hashed word (as a root, of unit length together), then the structure figures."""
+def features(texts: pa.Array, metadata: pa.Array | None = None) -> Features:
+    """Share of each hashed word (as a root, of unit length together), then the structure figures and metadata.
+
+    ``metadata`` lists the buckets of each text's metadata, as many for every text.
+    """
     w = W.split(texts)
     n = len(w.first) - 1
+    known = np.zeros(0, np.int64) if metadata is None else metadata.flatten().to_numpy(zero_copy_only=False)
+    known = known.reshape(n, len(known) // max(n, 1))
+    fixed = len(STRUCTURE) + known.shape[1]
     words, owner = np.diff(w.first), w.owner()
     code, place = W.indexed((owner << BUCKET_BITS) + (w.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
     text, bucket = code >> BUCKET_BITS, code & ((1 << BUCKET_BITS) - 1)
@@ -66,20 +72,22 @@ def features(texts: pa.Array) -> Features:
     figures = np.stack([capitals / letters, digits / letters, punctuation / letters, np.minimum(letters / some / 20, 2),
                         np.bincount(text, minlength=n) / some, total(again, w.first) / some,
                         np.minimum(words / (breaks + 1) / 100, 2), np.log1p(words) / 10], 1)
-    size = np.bincount(text, minlength=n) + len(STRUCTURE)
+    size = np.bincount(text, minlength=n) + fixed
     first = np.concatenate([[0], np.cumsum(size)])
     index, value = np.empty(first[-1], np.int64), np.empty(first[-1])
-    at = np.arange(len(code)) + text * len(STRUCTURE)  # room for the figures of the texts before
+    at = np.arange(len(code)) + text * fixed  # room for the figures and metadata of the texts before
     index[at], value[at] = bucket, share
-    tail = first[1:, None] - len(STRUCTURE) + np.arange(len(STRUCTURE))
-    index[tail], value[tail] = (1 << BUCKET_BITS) + np.arange(len(STRUCTURE)), figures
+    tail = first[1:, None] - fixed + np.arange(fixed)
+    places = np.broadcast_to((1 << BUCKET_BITS) + np.arange(len(STRUCTURE)), figures.shape)
+    index[tail], value[tail] = np.hstack([places, known]), np.hstack([figures, np.ones(known.shape)])
     return Features(index, value, first)
 
 
 class FactorisationMachine:
     """Weights and vectors of all features, fitted by stochastic gradient steps of adaptive length."""
 
-    def __init__(self, seed: int = 0):
+    def __init__(self, seed: int = 0, metadata: Sequence[str] = ()):
+        self.metadata = list(metadata)  # columns that it looks at besides the text
         self.bias = np.zeros(1)
         self.weights = np.zeros(FEATURES)
         self.vectors = np.random.default_rng(seed).normal(0, 0.01, (FEATURES, FACTORS))
@@ -121,9 +129,15 @@ def _taken(x: Features, rows: np.ndarray) -> Features:
     return Features(x.index[at], x.value[at], first)
 
 
+def _buckets(metadata: Sequence[str]) -> Column:
+    """Bucket of each metadata column's value, hashed with the column's name. NULL is a value like any other."""
+    hashed = (F.xxhash64(F.lit(c), F.col(c).isNull(), F.col(c).cast("string")) for c in metadata)
+    return F.array(*(F.shiftrightunsigned(h, 64 - BUCKET_BITS) for h in hashed)).cast("array<long>").alias("metadata")
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in W.slices(batches):
-        x = features(batch.column("text"))
+        x = features(batch.column("text"), batch.column("metadata"))
         cuts = x.first[1:-1]
         yield pa.RecordBatch.from_pydict({
             "quality": batch.column("quality"), "draw": batch.column("draw"),
@@ -141,20 +155,22 @@ def _fit(rows: pa.Table) -> pa.Table:
     return pa.table({"bias": machine.bias, "weights": [machine.weights.tobytes()], "vectors": [machine.vectors.tobytes()]})
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, text: str = "text") -> FactorisationMachine:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, text: str = "text",
+                metadata: Sequence[str] = ()) -> FactorisationMachine:
     """Learn what ``labels`` (doc_id, quality) calls good (1) and bad (0) from the texts of ``docs``.
 
     At most ``sample`` labelled documents are used, drawn by a hash of their id; they fit
     into one task. Labels other than 0 and 1 and NULLs are left out, as are documents
-    without an id. Without any label, every text scores 0.5.
+    without an id. Without any label, every text scores 0.5. The columns ``metadata`` are
+    learnt from as well, as categories; scoring then needs them too.
     """
     drawn = (labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
              .withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(sample))
-    marked = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(drawn), "doc_id")
-    described = map_arrow(marked.select("text", "quality", "draw"), _describe,
+    marked = docs.select("doc_id", F.col(text).alias("text"), _buckets(metadata)).join(F.broadcast(drawn), "doc_id")
+    described = map_arrow(marked.select("text", "metadata", "quality", "draw"), _describe,
                           "quality int, draw long, index binary, value binary")
     fitted = shipped(described).groupBy().applyInArrow(_fit, "bias double, weights binary, vectors binary").first()
-    machine = FactorisationMachine()
+    machine = FactorisationMachine(metadata=metadata)
     if fitted:
         machine.bias = np.array([fitted["bias"]])
         machine.weights = np.frombuffer(fitted["weights"])
@@ -167,14 +183,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, text:
 def score_quality(docs: DataFrame, machine: FactorisationMachine, carry: list[str], text: str = "text") -> DataFrame:
     """The columns ``carry`` of every row of ``docs`` with ``score``, the probability that its text is good.
 
-    Only the text is looked at, the whole of it. NULL texts are scored as empty ones.
+    The whole text is looked at, and the metadata columns that ``machine`` was fitted with,
+    nothing else. NULL texts are scored as empty ones.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
-            columns = {name: batch.column(name) for name in batch.schema.names if name != "text"}
-            yield pa.RecordBatch.from_pydict(columns | {"score": machine.probability(features(batch.column("text")))})
+            columns = {name: batch.column(name) for name in batch.schema.names if name not in ("text", "metadata")}
+            x = features(batch.column("text"), batch.column("metadata"))
+            yield pa.RecordBatch.from_pydict(columns | {"score": machine.probability(x)})
 
     held = {f"carried_{i}": c for i, c in enumerate(carry)}
-    rows = docs.select(*(F.col(c).alias(h) for h, c in held.items()), F.col(text).alias("text"))
-    kinds = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in rows.drop("text").schema)
+    rows = docs.select(*(F.col(c).alias(h) for h, c in held.items()), F.col(text).alias("text"),
+                       _buckets(machine.metadata))
+    kinds = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in rows.drop("text", "metadata").schema)
     return map_arrow(rows, run, f"{kinds}score double").select(*(F.col(h).alias(c) for h, c in held.items()), "score")

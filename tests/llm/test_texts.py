@@ -132,6 +132,16 @@ def test_classifier_on_texts_it_has_not_seen(spark):
     assert scored.where((F.col("score") >= 0.3) != (F.col("doc_id") % 3 != 0)).count() <= 4
 
 
+def test_classifier_learns_from_metadata(spark):
+    draw = random.Random(5)
+    docs = _frame(spark, [sentence(draw, 40) for _ in range(600)]).withColumn(
+        "licence", F.when(F.col("doc_id") % 3 == 0, "none").when(F.col("doc_id") % 3 == 1, "open"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 != 0).cast("int").alias("quality"))
+    machine = fit_quality(docs, labels.where("doc_id < 400"), metadata=["licence"])
+    scored = score_quality(docs, machine, ["doc_id"]).where("doc_id >= 400")
+    assert scored.where((F.col("score") >= 0.5) != (F.col("doc_id") % 3 != 0)).count() <= 4
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark):
     tokenizer, at = Tokenizer.from_file(TOKENIZER), 0
     docs = odd_documents(spark)
