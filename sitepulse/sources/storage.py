@@ -76,6 +76,13 @@ def _hadoop(spark: SparkSession, path: str):
     return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI: one without a scheme lies on the session's default file system."""
+    fs, p = _hadoop(spark, path)
+    uri = fs.makeQualified(p).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file:///") else uri
+
+
 def materialize_flagged(df, flag: str, *parts: str):
     """Like :func:`materialize`, partitioned by the boolean column ``flag``.
 
