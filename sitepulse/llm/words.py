@@ -1,15 +1,14 @@
 """Words of whole texts as flat numpy arrays, read straight from Arrow string buffers.
 
 A word is a run of "word bytes" of the UTF-8 text. No Python string is made per
-word: boundaries come from a byte table and hashes from running sums, in blocks
-that end between words, so memory beyond the text itself is a few bytes a word.
+word: boundaries come from a byte table and hashes from eight bytes at a time, in
+blocks that end between words, so memory beyond the text itself is a few bytes a word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,8 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 18
 SLICE_BYTES = 8 << 20
 ODD = 0x9E3779B97F4A7C15
+#: Masks that keep the first n of eight bytes.
+_KEPT = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def _table(is_word, lower: bool, marks: bytes = b"") -> tuple[bytes, bytes, bytes]:
@@ -57,18 +58,6 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-@cache
-def _weights() -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse mod 2**64."""
-
-    def powers(base: int) -> np.ndarray:
-        steps = np.full(BLOCK_BYTES + 1, base, np.uint64)
-        steps[0] = 1
-        return np.multiply.accumulate(steps)
-
-    return powers(ODD), powers(pow(ODD, -1, 1 << 64))
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit moves every output bit."""
     x = x.astype(np.uint64, copy=True)
@@ -80,40 +69,47 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of each word's bytes: a weighted sum, shifted back to the word's start."""
-    up, down = _weights()
+    """64-bit hash of each word: its bytes, eight at a time, scrambled with their place and summed.
+
+    Sums of plain multiples would let long words be built that share a hash.
+    """
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     out = np.empty(len(start), np.uint64)
     i = 0
     while i < len(start):
         j = max(i + 1, int(np.searchsorted(end, start[i] + BLOCK_BYTES, "right")))
-        lo, hi = int(start[i]), int(end[j - 1])
-        if hi - lo > BLOCK_BYTES:  # one word longer than a block: in steps, each shifted to its place
-            total = np.uint64(0)
-            for at in range(lo, hi, BLOCK_BYTES):
-                part = data[at:min(at + BLOCK_BYTES, hi)]
-                step = np.uint64(pow(ODD, at - lo, 1 << 64))
-                total += ((part + np.uint64(1)) * up[:len(part)]).sum(dtype=np.uint64) * step
-            out[i] = total
-        else:
-            sums = np.zeros(hi - lo + 1, np.uint64)
-            np.cumsum((data[lo:hi] + np.uint64(1)) * up[:hi - lo], out=sums[1:])
-            out[i:j] = (sums[end[i:j] - lo] - sums[start[i:j] - lo]) * down[start[i:j] - lo]
+        size = end[i:j] - start[i:j]
+        parts = (size + 7) // 8
+        first = np.cumsum(parts) - parts
+        step = 8 * (np.arange(first[-1] + parts[-1]) - np.repeat(first, parts))
+        value = eights[np.repeat(start[i:j], parts) + step] & _KEPT[np.minimum(np.repeat(size, parts) - step, 8)]
+        value ^= mix(value + (step + 8).astype(np.uint64) * np.uint64(ODD))
+        out[i:j] = np.add.reduceat(value, first) + size.astype(np.uint64) * np.uint64(ODD)
         i = j
     return mix(out)
 
 
-def split(texts: pa.Array, kind=SPACED) -> Words:
-    """All words of ``texts`` with their hashes."""
+def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all ``texts``, and where each begins and the last ends."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if len(texts) == 0 or offsets[-1] == offsets[0]:
-        none = np.empty(0, np.int64)
-        return Words(np.empty(0, np.uint8), none, none, np.zeros(len(texts) + 1, np.int64), none.astype(np.uint64),
-                     np.zeros(len(texts) + 1, np.int64))
+        return b"", np.zeros(len(texts) + 1, np.int64)
+    return texts.buffers()[2][int(offsets[0]):int(offsets[-1])].to_pybytes(), offsets - offsets[0]
+
+
+def _no_words(offsets: np.ndarray) -> Words:
+    none = np.empty(0, np.int64)
+    return Words(np.empty(0, np.uint8), none, none, offsets, none.astype(np.uint64), offsets)
+
+
+def split(texts: pa.Array, kind=SPACED) -> Words:
+    """All words of ``texts`` with their hashes."""
+    raw, offsets = _joined(texts)
+    if not raw:
+        return _no_words(offsets)
     is_word, folded, marks = kind
-    raw = texts.buffers()[2][int(offsets[0]):int(offsets[-1])].to_pybytes()
     data = np.frombuffer(raw.translate(folded), np.uint8)
-    offsets = offsets - offsets[0]
     inside = np.frombuffer(raw.translate(is_word) + b"\0", bool)
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
@@ -132,6 +128,28 @@ def split(texts: pa.Array, kind=SPACED) -> Words:
         return Words(data, start, end, first, _hashes(data, start, end), offsets)
 
 
+def spaced_pieces(texts: pa.Array) -> Words:
+    """Whole ``texts`` cut before every single space between two visible characters.
+
+    Each piece but a text's first begins with that space. The byte-level tokenizers of
+    this package's kind always start a token there, so pieces can be encoded apart.
+    Next to characters that may be white space beyond ASCII, nothing is cut.
+    """
+    raw, offsets = _joined(texts)
+    if not raw:
+        return _no_words(offsets)
+    data = np.frombuffer(raw, np.uint8)
+    around = np.concatenate([[0, 0], data, [0]])
+    at = np.flatnonzero(data == 0x20)
+    before, lead, after = around[at + 1], around[at], around[at + 3]
+    visible = (before > 0x20) & (before < 0x7F) | (before >= 0x80) & (lead == 0xC3)
+    visible &= (after > 0x20) & (after < 0x7F) | (after >= 0x80) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))
+    start = np.union1d(at[visible], offsets[:-1][np.diff(offsets) > 0])
+    end = np.append(start[1:], len(data))
+    with np.errstate(over="ignore"):
+        return Words(data, start, end, np.searchsorted(start, offsets), _hashes(data, start, end), offsets)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``limit`` bytes of text, at least one row each."""
