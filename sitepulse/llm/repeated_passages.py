@@ -24,6 +24,8 @@ from sitepulse.llm.tasks import map_arrow
 SEED = 3
 #: Bytes of text whose strings meet in one bucket.
 BUCKET_BYTES = 16 << 20
+#: Bytes of text that are cut into strings at once, and of strings that are compressed together, at which level.
+SLICE_BYTES, SENT_BYTES, LEVEL = 1 << 20, 48 << 20, 6
 
 
 def _minimisers(w: W.Words, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,49 +43,70 @@ def _minimisers(w: W.Words, span: int) -> tuple[np.ndarray, np.ndarray]:
     return windows, seeds[windows]
 
 
+def _strings(batch: pa.RecordBatch, span: int) -> pa.Table:
+    """Strings of consecutive windows with one minimiser, each with the documents and places that have it."""
+    w = W.split(batch.column("text"))
+    windows, least = _minimisers(w, span)
+    owner = w.owner()[windows]
+    new = np.ones(len(windows), bool)
+    new[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
+    heads = np.flatnonzero(new)
+    begin = windows[heads]
+    end = windows[np.append(heads[1:], len(windows))[:len(heads)] - 1] + span
+    raw, start, stop = w.data.tobytes(), w.start[begin].tolist(), w.end[end - 1].tolist()
+    ids, places = batch.column("id").to_numpy()[owner[heads]].tolist(), (begin - w.first[owner[heads]]).tolist()
+    rows: dict[bytes, tuple[int, list, list]] = {}
+    for a, b, group, doc, place in zip(start, stop, least[heads].view(np.int64).tolist(), ids, places):
+        _, docs, at = rows.setdefault(b" ".join(raw[a:b].split()), (group, [], []))
+        docs.append(doc)
+        at.append(place)
+    groups, docs, at = zip(*rows.values()) if rows else ((), (), ())
+    return pa.table({"group": pa.array(groups, pa.int64()), "text": pa.array(list(rows), pa.binary()).cast(pa.string()),
+                     "docs": pa.array(docs, pa.list_(pa.int64())), "places": pa.array(at, pa.list_(pa.int32()))})
+
+
 def _compressed(rows: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    """``rows`` without their minimisers, which follow from the texts."""
+    rows, sink = rows.drop_columns("group"), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", LEVEL))) as out:
         out.write_table(rows)
     return sink.getvalue().to_pybytes()
 
 
 def _pack(span: int, buckets: int):
-    """Strings of consecutive windows with one minimiser, by bucket; equal strings of a slice are one row."""
+    """The strings of all texts by the bucket of their minimiser; equal strings of a slice are one row."""
+    def sent(tables: list[pa.Table]) -> pa.RecordBatch:
+        rows = pa.concat_tables(tables)
+        bucket = rows.column("group").to_numpy() % buckets
+        order = np.argsort(bucket, kind="stable")
+        rows, (numbers, first) = rows.take(pa.array(order)), np.unique(bucket[order], return_index=True)
+        ends = np.append(first[1:], len(order))
+        return pa.RecordBatch.from_pydict({"bucket": pa.array(numbers, pa.int64()), "rows": pa.array(
+            [_compressed(rows.slice(a, b - a)) for a, b in zip(first.tolist(), ends.tolist())], pa.binary())})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches):
-            w = W.split(batch.column("text"))
-            windows, least = _minimisers(w, span)
-            if not len(windows):
-                continue
-            owner = w.owner()[windows]
-            new = np.ones(len(windows), bool)
-            new[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
-            heads = np.flatnonzero(new)
-            begin = windows[heads]
-            end = windows[np.append(heads[1:], len(windows)) - 1] + span
-            raw, start, stop = w.data.tobytes(), w.start[begin].tolist(), w.end[end - 1].tolist()
-            packed = [b" ".join(raw[a:b].split()) for a, b in zip(start, stop)]
-            ids, places = batch.column("id").to_numpy()[owner[heads]].tolist(), (begin - w.first[owner[heads]]).tolist()
-            rows: dict[bytes, tuple[int, list, list]] = {}
-            for text, group, doc, place in zip(packed, least[heads].view(np.int64).tolist(), ids, places):
-                _, docs, at = rows.setdefault(text, (group, [], []))
-                docs.append(doc)
-                at.append(place)
-            groups, docs, at = zip(*rows.values())
-            table = pa.table({
-                "group": pa.array(groups, pa.int64()), "least": pa.array(map(min, docs), pa.int64()),
-                "text": pa.array(list(rows), pa.binary()).cast(pa.string()),
-                "docs": pa.array(docs, pa.list_(pa.int64())), "places": pa.array(at, pa.list_(pa.int32()))})
-            bucket = np.array(groups) % buckets
-            order = np.argsort(bucket, kind="stable")
-            table, (numbers, first) = table.take(pa.array(order)), np.unique(bucket[order], return_index=True)
-            ends = np.append(first[1:], len(order))
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array(numbers, pa.int64()), "rows": pa.array(
-                [_compressed(table.slice(a, b - a)) for a, b in zip(first.tolist(), ends.tolist())], pa.binary())})
+        held: list[pa.Table] = []
+        for batch in W.slices(batches, limit=SLICE_BYTES):
+            held.append(_strings(batch, span))
+            if sum(rows.nbytes for rows in held) > SENT_BYTES:
+                yield sent(held)
+                held = []
+        if held:
+            yield sent(held)
     return run
 
 
+def _groups(texts: pa.ChunkedArray) -> np.ndarray:
+    """The minimiser of each packed string."""
+    found = [np.empty(0, np.uint64)]
+    for part in texts.chunks:
+        w = W.split(part)
+        hashes, at = W.runs(w.hashes, w.first, SEED)
+        if len(part):
+            found.append(np.minimum.reduceat(hashes, np.searchsorted(at, w.first[:-1])))
+    return np.concatenate(found)
+
+
 def _find(span: int):
     """Word ranges of documents covered by windows that start in an earlier document too."""
     def covered(rows: Iterable[dict]) -> Iterator[tuple[int, int, int]]:
@@ -110,9 +133,13 @@ def _find(span: int):
     def run(bucket: pa.Table) -> pa.Table:
         rows = pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in bucket.column("rows"))
         # only minimisers seen more than once can hold a repeat; the rest goes before anything is sorted
-        _, place = W.indexed(rows.column("group").to_numpy())
+        group = _groups(rows.column("text"))
+        _, place = W.indexed(group)
         several = (np.bincount(place)[place] > 1) | (pc.list_value_length(rows.column("docs")).to_numpy() > 1)
-        rows = rows.filter(pa.array(several)).sort_by([("group", "ascending"), ("least", "ascending")])
+        rows, group = rows.filter(pa.array(several)), group[several]
+        least = np.array([min(docs.as_py()) for docs in rows.column("docs")], np.int64)
+        rows = rows.append_column("group", pa.array(group)).append_column("least", pa.array(least)) \
+            .take(pa.array(np.lexsort((least, group))))
         found = [hit for hit in covered(row for part in rows.to_batches(10_000) for row in part.to_pylist())]
         docs, start, stop = zip(*found) if found else ((), (), ())
         return pa.table({"id": pa.array(docs, pa.int64()), "start": pa.array(start, pa.int32()),
