@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm.conversations import render_conversations
 from sitepulse.llm.decontamination import benchmark_passages
+from sitepulse.llm.importance import draw_like
 from sitepulse.llm.language_model import score_texts
 from sitepulse.llm.near_duplicates import near_duplicate_groups
+from sitepulse.llm.packing import pack
 from sitepulse.llm.quality_classifier import fit_quality, score_quality
 from sitepulse.llm.quality_rules import quality_rules
 from sitepulse.llm.repeated_passages import without_repeated_passages
 from sitepulse.llm.source_mix import mix
 from sitepulse.llm.token_files import read_token_files, write_token_files
 from sitepulse.llm.url_filters import filter_urls, site_rules, unwanted_rules
+from sitepulse.llm.whitening import whiten
 
 
 def _fold() -> Column:
@@ -91,3 +94,22 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = _fold() == 0
     scored = score_quality(docs, fit_quality(docs, labels.where(~held_out)), carry=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as pieces of 1024-token sequences: place, length and checksum of each piece."""
+    pieces = pack(spark.read.parquet(f"{tables}/documents.parquet"),
+                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), carry=["doc_id"])
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of all documents, drawn by how much their words resemble the test items."""
+    drawn = draw_like(*(spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "benchmark")), carry=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """All embeddings on up to 16 components of equal variance."""
+    white = whiten(spark.read.parquet(f"{tables}/embeddings.parquet"), carry=["vec_id"])
+    return white.withColumn("deviation", F.col("deviation").cast("long"))

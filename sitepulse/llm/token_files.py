@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from sitepulse.llm import words as W
 from sitepulse.llm.tasks import map_arrow
-from sitepulse.sources.storage import Scratch
+from sitepulse.sources.storage import Scratch, qualified
 
 #: Words whose ids a worker remembers.
 REMEMBERED = 3_000_000
@@ -41,9 +41,13 @@ class Encoder:
     """Encodes texts with the tokenizer in ``path``, asking it once per distinct word.
 
     The result equals encoding whole texts, for tokenizers that drop white space,
-    fold case and never merge letters with the punctuation after them.
+    fold case and never merge letters with the punctuation after them. Texts with the
+    character ``whole`` may hold special tokens, which are neither folded nor cut, and
+    are encoded as a whole. Other kinds of tokenizers override both.
     """
 
+    whole = "<"
+
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -62,9 +66,12 @@ class Encoder:
         self._at, self._count = np.insert(self._at, place, at), np.insert(self._count, place, count)
         self._ids = np.concatenate([self._ids, np.array([i for ids in found for i in ids], self.dtype)])
 
+    def pieces(self, texts: pa.Array) -> W.Words:
+        return W.split(texts, W.PIECES_LOWER)
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end``, and where each text begins."""
-        w = W.split(texts, W.PIECES_LOWER)
+        w = self.pieces(texts)
         order = np.argsort(w.hashes)
         ranked = w.hashes[order]
         fresh = np.ones(len(ranked), bool)
@@ -81,8 +88,9 @@ class Encoder:
         ids = self._ids[np.repeat(self._at[place] - before[:-1], count) + np.arange(before[-1])]
         ends = before[w.first[1:]]
         ids, first = np.insert(ids, ends, end), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
-        whole = np.flatnonzero(pc.fill_null(pc.match_substring(texts, "<"), False).to_numpy(zero_copy_only=False))
-        if len(whole):  # may hold special tokens, which are neither folded nor cut
+        whole = np.flatnonzero(pc.fill_null(pc.match_substring(texts, self.whole), False).to_numpy(zero_copy_only=False)) \
+            if self.whole else ()
+        if len(whole):
             parts = np.split(ids, first[1:-1])
             for i in whole:
                 found = self._tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
@@ -150,14 +158,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, end: int = 1, text: str =
 
     Every text is closed by the id ``end``; NULL and empty texts have only that. Rows
     that repeat a doc_id are written one after the other. Rows without a doc_id can't be
-    found again and are left out. ``folder`` is a URI that all executors reach; without
-    it, a new folder is made under the shared checkpoint folder.
+    found again and are left out. ``folder`` is a new folder that all executors reach, by
+    default one under the shared checkpoint folder; without a scheme it lies on the
+    session's default file system.
     """
     spark = docs.sparkSession
     if folder is None:
         folder = Scratch(spark, "token-files").path
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = f"file://{folder}"
+    folder = qualified(spark, folder)
     ordered = (docs.select(F.col("doc_id").cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
                .repartitionByRange("id").sortWithinPartitions("id"))
     parts = map_arrow(ordered, _write(folder, tokenizer, end),
@@ -172,5 +180,5 @@ def write_token_files(docs: DataFrame, tokenizer: str, end: int = 1, text: str =
 
 def read_token_files(folder: str, manifest: DataFrame) -> DataFrame:
     """Per document, from the files: ``doc_id``, ``start`` over all parts, ``n_tokens`` and ``ids_crc32``."""
-    return map_arrow(
-        manifest.repartition("part"), _read(folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
+    parts = manifest.repartitionByRange(max(manifest.count(), 1), "part")  # a set number of tasks is never merged
+    return map_arrow(parts, _read(folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
