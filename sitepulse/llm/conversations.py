@@ -7,7 +7,9 @@ hash also stands inside a longer conversation is such a prefix and goes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.sources.storage import Scratch
@@ -41,12 +43,19 @@ def maximal_conversations(turns: DataFrame, scratch: Scratch) -> DataFrame:
             .select("conv_id", F.col("place").cast("long").alias("n_turns"), "n_snapshots"))
 
 
+def _without_marks(text: Column, marks: list[str]) -> Column:
+    """``text`` with a space after the first character of every mark, also where marks overlap."""
+    found = "|".join(re.escape(mark) for mark in marks)
+    return F.regexp_replace(text, rf"(?s)(?=(?:{found}))(.)", "$1 ")
+
+
 def render_conversations(turns: DataFrame, opening: str = "<|im_start|>", closing: str = "<|im_end|>") -> DataFrame:
     """Render the maximal conversations of ``turns`` (conv_id, turn, role, text) for chat training.
 
     Returns ``conv_id``, ``n_turns``, ``n_snapshots`` and ``rendered``: per turn, in order,
     the opening mark, the role, a line break, the text and the closing mark. Marks inside
-    a text are taken out, so that no text can open or close a turn. Rows that repeat
+    a text or role are broken up by a space, and line breaks in a role become spaces, so that
+    nothing said can open or close a turn. Rows that repeat
     exactly count once; turns with the same number stand in order of role and text, and
     those without a number last. A turn without a role is a user's; one without text is
     empty. Rows without a ``conv_id`` belong to no conversation. Other columns are ignored.
@@ -54,8 +63,8 @@ def render_conversations(turns: DataFrame, opening: str = "<|im_start|>", closin
     scratch = Scratch(turns.sparkSession, "conversations")
     turns = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL")
     kept = scratch.save("kept", maximal_conversations(turns, scratch))
-    clean = F.replace(F.replace(F.coalesce("text", F.lit("")), F.lit(opening), F.lit("")), F.lit(closing), F.lit(""))
-    said = F.concat(F.lit(opening), F.coalesce("role", F.lit("user")), F.lit("\n"), clean, F.lit(f"{closing}\n"))
+    role, text = (_without_marks(F.coalesce(c, F.lit(none)), [opening, closing]) for c, none in (("role", "user"), ("text", "")))
+    said = F.concat(F.lit(opening), F.regexp_replace(role, r"\R", " "), F.lit("\n"), text, F.lit(f"{closing}\n"))
     place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
     return (turns.distinct().join(kept, "conv_id")
             .groupBy("conv_id", "n_turns", "n_snapshots")
