@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ from sitepulse.sources.storage import Scratch
 
 #: Words of advertising, gambling and spam hosts, blocked wherever a host name has them.
 UNWANTED = ["ads", "adserver", "bets", "casino", "click", "pills", "poker", "porn", "spam", "track", "xxx"]
-_RULE = "rule string, pattern string, words array<string>, verdict string, weight int"
+_RULE = pa.schema({"rule": pa.string(), "pattern": pa.string(), "words": pa.list_(pa.string()), "verdict": pa.string(),
+                   "weight": pa.int32()})
 
 
 def host(url: Column) -> Column:
@@ -30,20 +32,31 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _rules(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A table of rules whose size is known, so that joins can send it to the tasks."""
+    columns = {f.name: pa.array(values, f.type) for f, values in zip(_RULE, zip(*rows) if rows else [[]] * len(_RULE), strict=True)}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def site_rules(spark: SparkSession, sites: dict[str, str]) -> DataFrame:
-    """Rules from ``host/path`` prefixes to verdicts. A prefix covers the host, its subdomains and paths that start so."""
+    """Rules from ``host/path`` prefixes to verdicts. A prefix covers the host, its subdomains and paths that start so.
+
+    The host must be closed by a slash: without it, ``net`` would also cover ``network.org``.
+    """
     rows = []
     for rule, verdict in sites.items():
+        if not re.match(r"[^/]*\w[^/]*/", rule):
+            raise ValueError(f"no host closed by a slash in site rule {rule!r}")
         # the last word of a path may go on in the URL, so it is no whole word there
         whole = re.sub(r"[^/\W]+$", "", rule)
         rows.append((rule, rf"^(?:[^/]*\.)?{re.escape(rule)}", re.findall(r"\w+", whole), verdict, len(rule)))
-    return spark.createDataFrame(rows, _RULE)
+    return _rules(spark, rows)
 
 
 def unwanted_rules(spark: SparkSession, words: list[str] = UNWANTED) -> DataFrame:
     """Rules that block hosts with one of ``words`` between dots or hyphens. Any site rule outweighs them."""
-    return spark.createDataFrame(
-        [(None, rf"^(?:[^/]*[.-])?{re.escape(word)}(?:[.-][^/]*)?(?:/|$)", [word], "block", 0) for word in words], _RULE)
+    return _rules(spark, [(None, rf"^(?:[^/]*[.-])?{re.escape(word)}(?:[.-][^/]*)?(?:/|$)", [word], "block", 0)
+                          for word in words])
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, carry: list[str], url: str = "url") -> DataFrame:
