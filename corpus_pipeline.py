@@ -19,10 +19,15 @@ from sitepulse.llm.token_files import read_token_files, write_token_files
 from sitepulse.sources.storage import Scratch
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """What stages judge by, and the ``whole`` row, whose columns can't clash with a stage's own."""
+    return docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("whole"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents that base limits or calibrated rules reject."""
-    judged = quality_rules(docs, spark.read.parquet(f"{tables}/labels.parquet"), carry=docs.columns)
-    return judged.where("kept").select(docs.columns)
+    judged = quality_rules(_whole(docs), spark.read.parquet(f"{tables}/labels.parquet"), carry=["whole"])
+    return judged.where("kept").select("whole.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -38,14 +43,14 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents of which a twentieth or more are passages of test items."""
-    found = benchmark_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), carry=docs.columns)
-    return found.where("NOT contaminated").select(docs.columns)
+    found = benchmark_passages(_whole(docs), spark.read.parquet(f"{tables}/benchmark.parquet"), carry=["whole"])
+    return found.where("NOT contaminated").select("whole.*")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Repeat or leave out documents so that each source reaches its share of all words."""
-    taken = mix(docs, carry=docs.columns).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    """Repeat or leave out documents so that each source reaches its share of all words; longer ones are likelier."""
+    taken = mix(_whole(docs), carry=["whole"], doc_weight=F.sqrt(F.length("text"))).where("copies > 0")
+    return taken.select("whole", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("whole.*")
 
 
 def token_files(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

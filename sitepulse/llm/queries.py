@@ -58,8 +58,8 @@ def token_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
-    taken = mix(spark.read.parquet(f"{tables}/documents.parquet"), carry=["doc_id"])
+    """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document; longer ones are likelier."""
+    taken = mix(spark.read.parquet(f"{tables}/documents.parquet"), carry=["doc_id"], doc_weight=F.sqrt(F.length("text")))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -71,7 +71,7 @@ def _levels(drawn: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def mix(docs: DataFrame, carry: list[str], weights: list[int] = [5, 2, 1], most: int = 3, seed: int = 0,
-        text: str = "text", doc_weight: str | None = None) -> DataFrame:
+        text: str = "text", doc_weight: Column | str | None = None) -> DataFrame:
     """Decide how many copies of each row of ``docs`` (doc_id, source, text) a mix takes.
 
     Returns the columns ``carry`` with ``size`` (words; NULL texts have none),
@@ -81,16 +81,18 @@ def mix(docs: DataFrame, carry: list[str], weights: list[int] = [5, 2, 1], most:
     repeat an id are taken alike. Documents without words get their source's whole copies.
     NULL is a source like any other.
 
-    The column ``doc_weight`` tells how likely documents are drawn beyond the whole copies,
+    ``doc_weight`` tells how likely documents are drawn beyond the whole copies,
     relative to others of their source. Without a positive weight they are not drawn.
     """
     scratch = Scratch(docs.sparkSession, "source-mix")
     held = {f"carried_{i}": c for i, c in enumerate(carry)}
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    weighed = doc_weight is not None
+    weight = F.col(doc_weight) if isinstance(doc_weight, str) else doc_weight if weighed else F.lit(1)
     unit = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
     sized = scratch.save("sizes", docs.select(
         *(F.col(c).alias(h) for h, c in held.items()), F.col("doc_id").alias("id"), "source", words.alias("size"),
-        unit.alias("draw"), (F.col(doc_weight).cast("double") if doc_weight else F.lit(1.0)).alias("doc_weight")))
+        unit.alias("draw"), weight.cast("double").alias("doc_weight")))
     share = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = scratch.save("targets", source_targets(sized, weights, most)
                            .withColumn("whole", F.least(F.floor(share), F.lit(most)))
@@ -99,7 +101,7 @@ def mix(docs: DataFrame, carry: list[str], weights: list[int] = [5, 2, 1], most:
                            .withColumnRenamed("source", "of"))
     ranked, chance = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))), F.col("rest")
     drawn = (F.col("rest") > 0) & F.col("size").between(1, F.col("missing")) & (F.col("doc_weight") > 0)
-    if doc_weight:
+    if weighed:
         ranked = ranked.join(_levels(ranked.where(drawn), scratch), F.col("of").eqNullSafe(F.col("level_of")), "left")
         chance = F.least(F.col("doc_weight") * F.col("level"), F.lit(1 - 1e-9))
     ranked = (ranked.withColumn("rank", F.when(drawn, _rank(chance)))
