@@ -1,39 +1,28 @@
-"""The task dependency network: depth, critical path, cycles, downstream reach.
-
-A project's network can hold a large share of all tasks, so nothing here
-groups a project into one task. Every algorithm is a frontier iteration of
-DataFrame joins, one round per link of the longest chain: Kahn's topological
-peeling for depth and the critical path (nodes on or after a cycle never
-peel), min-label colouring for strongly connected components, and
-breadth-first expansion for downstream reach. Each round's state is written
-to the session's shared folder and read back to cut lineage, so a lost
-executor recomputes one round, not the whole loop.
+"""The task dependency network: depth, critical path, float, cycles, downstream reach.
+
+A project's network can hold a large share of all tasks, so nothing here groups a
+project into one task. All algorithms are passes of :mod:`sitepulse.operators.network`
+over blocks of tasks: longest paths for depth, critical path and float (tasks on or
+after a cycle get no value), least labels for strongly connected components, and sets
+of bits for downstream reach.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
+from sitepulse.functions.shipping import shipped
+from sitepulse.operators import network
 from sitepulse.sources import storage
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    return storage.materialize(df, "graph")
-
-
-def _cut_ready(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Cut lineage with a ``ready`` flag (no predecessors left); tell whether any node is ready."""
-    return storage.materialize_flagged(df.withColumn("ready", F.col("rem") == 0), "ready", "graph")
-
-
-def _cut_any(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Cut lineage and tell whether ``df`` has any row, without a separate count."""
-    out, found = storage.materialize_flagged(df.withColumn("_any", F.lit(True)), "_any", "graph")
-    return out.drop("_any"), found
-
-
 def links(dependencies: DataFrame) -> DataFrame:
     """Distinct directed links predecessor → task (src → dst), both ids present."""
     return (dependencies.where(F.col("predecessor_task_id").isNotNull() & F.col("task_id").isNotNull())
@@ -41,40 +30,15 @@ def links(dependencies: DataFrame) -> DataFrame:
 
 
 def peel(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Kahn's peeling with a longest-path value per node.
+    """Longest path to each node.
 
-    ``nodes``: (id, weight). ``edges``: (src, dst, lag); repeated links count
-    as separate in-edges. A node resolves once all its predecessors have;
-    value = max(0, max over in-edges of value(src) + lag) + weight. Returns
-    (id, value, resolved); unresolved nodes (on a cycle or downstream of one)
-    have NULL value.
+    ``nodes``: (id, weight). ``edges``: (src, dst, lag). value = max(0, max over in-edges
+    of value(src) + lag) + weight. Returns (id, value, resolved); unresolved nodes (on a
+    cycle or downstream of one) have NULL value.
     """
-    edges = _cut(edges.select("src", "dst", "lag"))
-    indeg = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("_in"))
-    state, ready = _cut_ready(nodes.join(indeg, nodes["id"] == indeg["dst"], "left")
-                              .select("id", "weight", F.coalesce(F.col("_in"), F.lit(0)).alias("rem"),
-                                      F.lit(None).cast("long").alias("best")))
-    frontier = state.where(F.col("ready")).select("id", F.col("weight").cast("long").alias("value"))
-    pending = state.where(~F.col("ready")).drop("ready")
-    resolved = [frontier]
-    while ready:
-        msgs = (frontier.join(edges, frontier["id"] == edges["src"])
-                .groupBy("dst").agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("value") + F.col("lag")).alias("_m")))
-        updated = (pending.join(msgs, pending["id"] == msgs["dst"], "left")
-                   .select("id", "weight", (F.col("rem") - F.coalesce(F.col("_n"), F.lit(0))).alias("rem"),
-                           F.greatest(F.col("best"), F.col("_m")).alias("best")))
-        updated, ready = _cut_ready(updated)
-        frontier = updated.where(F.col("ready")).select(
-            "id", (F.greatest(F.lit(0).cast("long"), F.coalesce(F.col("best"), F.lit(0).cast("long")))
-                   + F.col("weight")).alias("value"))
-        pending = updated.where(~F.col("ready")).drop("ready")
-        resolved.append(frontier)
-    done = resolved[0]
-    for f in resolved[1:]:
-        done = done.unionByName(f)
-    done = _cut(done.withColumn("resolved", F.lit(True)))
-    left = pending.select("id", F.lit(None).cast("long").alias("value"), F.lit(False).alias("resolved"))
-    return done.unionByName(left)
+    blocks = network.Blocks(nodes.select("id", "weight", F.lit(0).alias("base"), F.lit(True).alias("told")), edges)
+    return network.settle(blocks).select("id", F.get("value", F.lit(0)).cast("long").alias("value"),
+                                         F.col("done").alias("resolved"))
 
 
 def dependency_depth(dependencies: DataFrame) -> DataFrame:
@@ -86,22 +50,27 @@ def dependency_depth(dependencies: DataFrame) -> DataFrame:
     return peeled.select(F.col("id").alias("task_id"), (F.col("value") - 1).cast("bigint").alias("depth"))
 
 
+def finish_to_start(tasks: DataFrame, dependencies: DataFrame) -> DataFrame:
+    """Distinct finish-to-start links (src, dst, lag, project_id) between two different tasks of one project."""
+    fs = dependencies.where(L.is_label("dependency_type", "FS")).dropDuplicates() \
+        .where(F.col("task_id").isNotNull() & F.col("predecessor_task_id").isNotNull()
+               & (F.col("task_id") != F.col("predecessor_task_id")))
+    succ = tasks.select(F.col("task_id").alias("dst"), F.col("project_id").alias("_pd"))
+    pred = tasks.select(F.col("task_id").alias("src"), F.col("project_id").alias("_ps"))
+    return (fs.select(F.col("predecessor_task_id").alias("src"), F.col("task_id").alias("dst"),
+                      F.coalesce(F.col("lag_days"), F.lit(0)).cast("long").alias("lag"))
+            .join(succ, "dst").join(pred, "src").where(F.col("_pd") == F.col("_ps"))
+            .select("src", "dst", "lag", F.col("_pd").alias("project_id")))
+
+
 def dependency_critical_path(tasks: DataFrame, dependencies: DataFrame) -> DataFrame:
     """Per project: the longest finish-to-start chain weighted by planned durations.
 
-    Links are distinct FS rows between two different tasks of the same
-    project; ES = max(0, max EF(pred) + lag), EF = ES + duration.
+    ES = max(0, max EF(pred) + lag), EF = ES + duration.
     """
     t = tasks.select(F.col("task_id").alias("id"), "project_id",
                      F.coalesce(F.col("planned_duration_days"), F.lit(0)).cast("long").alias("weight"))
-    fs = dependencies.where(L.is_label("dependency_type", "FS")).dropDuplicates() \
-        .where(F.col("task_id").isNotNull() & F.col("predecessor_task_id").isNotNull()
-               & (F.col("task_id") != F.col("predecessor_task_id")))
-    succ = t.select(F.col("id").alias("dst"), F.col("project_id").alias("_pd"))
-    pred = t.select(F.col("id").alias("src"), F.col("project_id").alias("_ps"))
-    e = (fs.select(F.col("predecessor_task_id").alias("src"), F.col("task_id").alias("dst"),
-                   F.coalesce(F.col("lag_days"), F.lit(0)).cast("long").alias("lag"))
-         .join(succ, "dst").join(pred, "src").where(F.col("_pd") == F.col("_ps")).select("src", "dst", "lag"))
+    e = finish_to_start(tasks, dependencies)
     peeled = peel(t.select("id", "weight"), e).join(t.select("id", "project_id"), "id")
     per_project = peeled.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("tasks"),
@@ -114,124 +83,113 @@ def dependency_critical_path(tasks: DataFrame, dependencies: DataFrame) -> DataF
         F.when(~F.col("has_cycle"), F.col("_end.id")).cast("bigint").alias("end_task_id"))
 
 
-def _min_label_forward(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """label(v) = smallest id that reaches v (itself included), iterated to a fixpoint.
+def _inner(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The links between two of ``nodes``."""
+    return edges.join(nodes.select(F.col("id").alias("src")), "src").join(nodes.select(F.col("id").alias("dst")), "dst")
 
-    Each round writes the whole label table once, partitioned by whether the
-    label moved; the moved rows are the next round's senders.
-    """
-    labels = _cut(nodes.select("id", F.col("id").alias("label")))
-    changed = labels
-    while True:
-        props = (changed.join(edges, changed["id"] == edges["src"])
-                 .groupBy("dst").agg(F.min("label").alias("_l")))
-        step = labels.join(props, labels["id"] == props["dst"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("_l") < F.col("label"), F.lit(False)).alias("moved"))
-        labels, moved = storage.materialize_flagged(step, "moved", "graph")
-        if not moved:
-            break
-        changed = labels.where(F.col("moved")).select("id", "label")
-        labels = labels.select("id", "label")
-    return labels.select("id", "label")
+
+def _trimmed(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nodes that lie on a cycle, or both after one and before one."""
+    flat = F.lit(0).cast("long").alias("weight")
+    after = storage.materialize(peel(nodes.select("id", flat), edges).where("NOT resolved").select("id", flat), "graph")
+    back = _inner(after, edges).select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return storage.materialize(peel(after, back).where("NOT resolved").select("id"), "graph")
+
+
+def _spread_labels(nodes: DataFrame, edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(id, label): the least label of ``seeds`` (id, label) that reaches each node."""
+    value = F.array("label").alias("value")
+    out = network.spread(network.Blocks(nodes.select("id"), edges), seeds.select(F.lit(0).cast("long").alias("part"), "id", value))
+    return out.select("id", F.get("value", F.lit(0)).alias("label"))
 
 
 def strongly_connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, component) for every node, component = smallest id of its SCC (colouring).
+    """(id, component) for every node on a cycle of two or more; component = smallest id of its SCC.
 
-    Each pass labels nodes with the smallest id reaching them; a node whose
-    label is its own id is its class's root, and the nodes of the class that
-    reach back to the root form its SCC. Found SCCs leave the graph.
+    Each pass labels nodes with the least hashed id that reaches them. The node whose own
+    hash that is reaches all nodes of the label, and those that lead back to it are its
+    SCC. Hashes spread the starting points, so that few passes are needed although ids
+    rise along the chains. Links between labels can't be on a cycle and are dropped.
     """
-    remaining, left = _cut_any(nodes.select("id"))
-    rem_edges = _cut(edges.select("src", "dst"))
-    found = []
-    while left:
-        labels = _min_label_forward(remaining, rem_edges)
-        same = (rem_edges.join(labels.withColumnRenamed("id", "src").withColumnRenamed("label", "_ls"), "src")
-                .join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "_ld"), "dst")
-                .where(F.col("_ls") == F.col("_ld")).select("src", "dst", F.col("_ls").alias("label")))
-        same = _cut(same)
-        members = _cut(labels.where(F.col("id") == F.col("label")).select("id", "label"))
-        frontier = members
-        while True:
-            back = (frontier.join(same, (frontier["id"] == same["dst"]) & (frontier["label"] == same["label"]))
-                    .select(F.col("src").alias("id"), frontier["label"]).distinct()
-                    .join(members, ["id", "label"], "left_anti"))
-            back, more = _cut_any(back)
-            if not more:
-                break
-            members = _cut(members.unionByName(back))
-            frontier = back
-        found.append(members)
-        remaining, left = _cut_any(remaining.join(members, "id", "left_anti"))
-        rem_edges = _cut(rem_edges.join(members.select(F.col("id").alias("src")), "src", "left_anti")
-                         .join(members.select(F.col("id").alias("dst")), "dst", "left_anti"))
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.select("id", F.col("label").alias("component"))
+    own = F.xxhash64("id")
+    rest, found = _trimmed(nodes, edges), []
+    while not rest.isEmpty():
+        edges = storage.materialize(_inner(rest, edges), "graph")
+        labels = _spread_labels(rest, edges, rest.select("id", own.alias("label")))
+        ends = [labels.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label")) for end in ("src", "dst")]
+        edges = storage.materialize(edges.join(ends[0], "src").join(ends[1], "dst").where("src_label = dst_label")
+                                    .select("src", "dst"), "graph")
+        back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        found.append(_spread_labels(rest, back, labels.where(own == F.col("label"))))
+        rest = _trimmed(rest.join(found[-1], "id", "left_anti"), edges)
+    if not found:
+        return nodes.sparkSession.createDataFrame([], "id long, component long")
+    members = reduce(DataFrame.unionByName, found)
+    named = members.groupBy("label").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    return members.join(named, "label").select("id", "component")
 
 
 def dependency_cycles(dependencies: DataFrame) -> DataFrame:
-    """Tasks on circular dependencies with their SCC (smallest task_id) and its size.
-
-    Nodes that peel from the front (no remaining predecessors) and then, among
-    the rest, from the back (no remaining successors) cannot be on a cycle;
-    colouring runs only on what is left.
-    """
-    e = links(dependencies)
-    nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct() \
-        .withColumn("weight", F.lit(0).cast("long"))
-    lag0 = F.lit(0).cast("long")
-    # Nodes left after peeling forward lie on or after a cycle; every path from them to a cycle
-    # stays among them, so the backward peel only needs that (small) subgraph.
-    fwd = _cut(peel(nodes, e.withColumn("lag", lag0)).where(~F.col("resolved"))
-               .select("id", F.lit(0).cast("long").alias("weight")))
-    sub = e.join(fwd.select(F.col("id").alias("src")), "src").join(fwd.select(F.col("id").alias("dst")), "dst")
-    bwd = peel(fwd, sub.select(F.col("dst").alias("src"), F.col("src").alias("dst")).withColumn("lag", lag0)) \
-        .where(~F.col("resolved")).select("id")
-    core, cyclic = _cut_any(bwd)
-    core_edges = e.join(core.withColumnRenamed("id", "src"), "src").join(core.withColumnRenamed("id", "dst"), "dst")
-    if not cyclic:
-        return e.sparkSession.createDataFrame([], "task_id bigint, component_id bigint, component_size bigint")
-    comps = strongly_connected(core, core_edges)
+    """Tasks on circular dependencies with their SCC (smallest task_id) and its size."""
+    e = storage.materialize(links(dependencies), "graph")
+    loops = e.where("src = dst").select(F.col("src").alias("id"))
+    apart = e.where("src <> dst")
+    nodes = apart.select(F.col("src").alias("id")).union(apart.select(F.col("dst").alias("id"))).distinct()
+    comps = storage.materialize(strongly_connected(nodes, apart), "graph")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    loops = e.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"), F.lit(True).alias("_self"))
-    tagged = comps.join(sizes, "component").join(loops, "id", "left")
-    return tagged.where((F.col("component_size") >= 2) | F.col("_self").isNotNull()).select(
-        F.col("id").cast("bigint").alias("task_id"), F.col("component").cast("bigint").alias("component_id"),
-        F.col("component_size").cast("bigint").alias("component_size"))
+    alone = loops.join(comps, "id", "left_anti").select("id", F.col("id").alias("component"), F.lit(1).cast("long").alias("component_size"))
+    return comps.join(sizes, "component").select("id", "component", "component_size").unionByName(alone).select(
+        F.col("id").cast("bigint").alias("task_id"), F.col("component").cast("bigint").alias("component_id"), "component_size")
+
+
+#: Sources whose reach is worked out together, one bit each.
+SOURCES = 2048
+
+
+def _bit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per part and bit: how many nodes have it, and how many critical ones."""
+    for batch in batches:
+        parts = batch.column("part").to_numpy()
+        bits = np.unpackbits(np.array(batch.column("value").flatten()).reshape(len(batch), -1).view(np.uint8), axis=1, bitorder="little")
+        critical = batch.column("critical").to_numpy(zero_copy_only=False)
+        for part in np.unique(parts):
+            own = parts == part
+            nodes, crucial = bits[own].sum(0, dtype=np.int64), bits[own & critical].sum(0, dtype=np.int64)
+            place = np.flatnonzero(nodes)
+            yield pa.RecordBatch.from_pydict({"part": np.full(len(place), part), "place": place, "nodes": nodes[place],
+                                              "critical": crucial[place]})
 
 
-def downstream_reach(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """(source, node) for every node reachable from a source in one or more steps, source excluded.
+def downstream_counts(sources: DataFrame, edges: DataFrame, critical: DataFrame) -> DataFrame:
+    """(id, nodes, critical): how many nodes each of ``sources`` (id) reaches, itself excluded, and how many ``critical`` (id) ones.
 
-    Breadth-first: each round extends only the pairs found in the previous one.
+    Every source is one bit of a set that travels along the links, so a node stores one
+    bit, not a row, for each source that reaches it.
     """
-    step = _cut(edges.select("src", "dst"))
-    frontier = _cut(sources.select(F.col("id").alias("source")).join(step, F.col("source") == F.col("src"))
-                    .select("source", F.col("dst").alias("node")).distinct())
-    visited = frontier
-    while True:
-        nxt = (frontier.join(step, frontier["node"] == step["src"]).select("source", F.col("dst").alias("node"))
-               .distinct().join(visited, ["source", "node"], "left_anti"))
-        nxt, more = _cut_any(nxt)
-        if not more:
-            break
-        visited = _cut(visited.unionByName(nxt))
-        frontier = nxt
-    return visited.where(F.col("source") != F.col("node"))
+    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    blocks = network.Blocks(nodes, edges)
+    place = F.row_number().over(Window.partitionBy("block").orderBy("id")) - 1
+    bit = F.col("place") % SOURCES
+    numbered = storage.materialize(blocks.nodes.join(sources.select("id").distinct(), "id").withColumn("place", place).select(
+        "id", (F.col("block").cast("long") * network.BLOCK_NODES + F.floor(F.col("place") / SOURCES)).alias("part"), bit.alias("place")), "graph")
+    words = F.transform(F.sequence(F.lit(0), F.lit(SOURCES // 64 - 1)),
+                        lambda i: F.when(i == F.floor(F.col("place") / 64), F.expr("shiftleft(1L, place % 64)")).otherwise(F.lit(0).cast("long")))
+    reached = network.spread(blocks, numbered.select("part", "id", words.alias("value")), SOURCES // 64, least=False)
+    marked = reached.join(critical.select("id", F.lit(True).alias("critical")), "id", "left") \
+        .select("part", "value", F.coalesce("critical", F.lit(False)).alias("critical"))
+    counts = shipped(marked).mapInArrow(_bit_counts, "part long, place long, nodes long, critical long") \
+        .groupBy("part", "place").agg(F.sum("nodes").alias("nodes"), F.sum("critical").alias("critical"))
+    own = critical.select("id", F.lit(1).alias("own"))  # a source reaches itself, which does not count
+    return numbered.join(counts, ["part", "place"]).join(own, "id", "left").select(
+        "id", (F.col("nodes") - 1).alias("nodes"), (F.col("critical") - F.coalesce("own", F.lit(0))).alias("critical"))
 
 
 def blocked_downstream_impact(tasks: DataFrame, latest: DataFrame, dependencies: DataFrame) -> DataFrame:
     """Per blocked task (latest report Blocked): tasks depending on it, and the critical ones."""
     blocked = latest.where(F.col("status_flag") == "Blocked").select(F.col("task_id").alias("id"), "project_id")
-    reach = downstream_reach(blocked, links(dependencies))
-    critical = tasks.where(L.is_label("critical_flag", "Y")).select(F.col("task_id").alias("node")).distinct() \
-        .withColumn("_crit", F.lit(1))
-    counts = (reach.join(critical, "node", "left").groupBy("source")
-              .agg(F.count(F.lit(1)).alias("downstream_tasks"), F.count("_crit").alias("critical_downstream")))
+    critical = tasks.where(L.is_label("critical_flag", "Y")).select(F.col("task_id").alias("id")).distinct()
+    counts = downstream_counts(blocked, storage.materialize(links(dependencies), "graph"), critical).select(
+        F.col("id").alias("source"), F.col("nodes").alias("downstream_tasks"), F.col("critical").alias("critical_downstream"))
     out = blocked.join(counts, blocked["id"] == counts["source"], "left")
     return out.select(F.col("id").alias("task_id"), "project_id",
                       F.coalesce(F.col("downstream_tasks"), F.lit(0)).cast("bigint").alias("downstream_tasks"),

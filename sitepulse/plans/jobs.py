@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
 from sitepulse.operators import (approx, calibration, closing, graph, history, learn, metrics, model, quality, reports,
-                                 scoring, timeseries)
+                                 schedule, scoring, timeseries)
 from sitepulse.plans import portfolio
 from sitepulse.sources import sinks, storage
 from sitepulse.sources.feeds import load_feeds, read_feed
@@ -486,6 +486,16 @@ def blocked_downstream_impact(spark: SparkSession, feeds_dir: str) -> DataFrame:
                                            f.task_dependencies)
 
 
+def task_float(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return schedule.task_float(f.tasks, f.task_dependencies)
+
+
+def project_finish_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return schedule.project_finish_forecast(f.projects, f.tasks, f.task_progress_updates, f.task_dependencies)
+
+
 # --- Streams -----------------------------------------------------------------------------------
 
 def blocked_reports_weekly_stream(spark: SparkSession, feeds_dir: str) -> DataFrame:

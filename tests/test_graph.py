@@ -5,12 +5,20 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from sitepulse.operators import graph, model
+from sitepulse.operators import graph, model, network
 from sitepulse.sources import schemas
 from tests import graph_brute
 from tests.conftest import feeds_dir
 
 
+@pytest.fixture(params=[50_000, 300, 4], ids=lambda n: f"blocks of {n}", autouse=True)
+def block(request, monkeypatch):
+    """Every result must be the same however the network is cut."""
+    if request.param == 4 and "feed" in request.node.name or request.param == 300 and "small" in request.node.name:
+        pytest.skip("as good as the other sizes")
+    monkeypatch.setattr(network, "BLOCK_NODES", request.param)
+
+
 def _deps(spark, rows):
     return spark.createDataFrame(rows, schemas.TASK_DEPENDENCIES)
 
