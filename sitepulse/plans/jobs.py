@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
-from sitepulse.operators import (approx, calibration, closing, graph, history, learn, metrics, model, quality, reports,
-                                 schedule, scoring, timeseries)
+from sitepulse.operators import (approx, calibration, closing, graph, history, learn, metrics, model, projection, quality,
+                                 reports, schedule, scoring, timeseries)
 from sitepulse.plans import portfolio
 from sitepulse.sources import sinks, storage
 from sitepulse.sources.feeds import load_feeds, read_feed
@@ -535,6 +535,10 @@ def risk_score_backtest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return history.risk_score_backtest(project_risk_history(spark, feeds_dir), _feed(spark, feeds_dir, "projects"))
 
 
+def project_risk_projection(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return projection.project_risk_projection(project_risk_history(spark, feeds_dir), _feed(spark, feeds_dir, "projects"))
+
+
 def risk_category_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return history.risk_category_changes(project_risk_history(spark, feeds_dir))
 
