@@ -8,10 +8,11 @@ ordinary aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.operators import scoring
+from sitepulse.sources import storage
 
 
 def metric_values(df: DataFrame, metrics: dict[str, F.Column]) -> DataFrame:
@@ -34,12 +35,45 @@ def metric_dispersion(long: DataFrame, min_cv: float = 15.0) -> DataFrame:
 PERCENTILES = (0.10, 0.25, 0.50, 0.75)
 
 
+#: Bins that values are counted in before any are sorted.
+BINS = 256
+
+
+def exact_percentiles(long: DataFrame, shares: tuple[float, ...]) -> DataFrame:
+    """(metric, share, value): percentiles of ``long`` (metric, value), interpolated between order statistics.
+
+    Approximate quantiles cut each metric's values into bins of about equal size. Exact
+    counts per bin tell which of them hold the wanted places, and only their values are
+    sorted, so no task sees all values of a metric.
+    """
+    edges = long.groupBy("metric").agg(
+        F.count("value").alias("n"), F.percentile_approx("value", [i / BINS for i in range(1, BINS)], 100 * BINS).alias("edges"))
+    binned = long.join(edges, "metric").select(
+        "metric", "value", F.size(F.filter("edges", lambda edge: edge <= F.col("value"))).alias("bin"))
+    in_order = Window.partitionBy("metric").orderBy("bin")
+    sizes = binned.groupBy("metric", "bin").agg(F.count(F.lit(1)).alias("size")) \
+        .withColumn("before", F.sum("size").over(in_order) - F.col("size"))
+    place = F.col("share") * (F.col("n") - 1)
+    places = edges.select("metric", "n", F.explode(F.array(*map(F.lit, shares))).alias("share")).select(
+        "metric", "share", (place - F.floor(place)).alias("part"),
+        F.posexplode(F.array(F.floor(place), F.ceil(place))).alias("upper", "place"))
+    wanted = places.join(sizes, "metric").where("place >= before AND place < before + size") \
+        .select("metric", "bin", "share", "part", "upper", (F.col("place") - F.col("before")).alias("place"))
+    inside = Window.partitionBy("metric", "bin").orderBy("value")
+    values = (binned.join(wanted.select("metric", "bin").distinct(), ["metric", "bin"], "left_semi")
+              .groupBy("metric", "bin", "value").agg(F.count(F.lit(1)).alias("times"))
+              .withColumn("upto", F.sum("times").over(inside)))
+    found = wanted.join(values, ["metric", "bin"]).where("place >= upto - times AND place < upto")
+    weight = F.when(F.col("upper") == 1, F.col("part")).otherwise(1 - F.col("part"))
+    return found.groupBy("metric", "share").agg(F.sum(weight * F.col("value")).alias("value"))
+
+
 def percentile_thresholds(long: DataFrame) -> DataFrame:
     """Per metric: P10, P25, P50, P75, linearly interpolated between order statistics."""
-    v = F.col("value")
-    agg = long.where(v.isNotNull()).groupBy("metric").agg(
-        F.percentile(v, list(PERCENTILES)).alias("_p"))
-    return agg.select("metric", *[F.col("_p")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(PERCENTILES)])
+    known = storage.materialize(long.where("value IS NOT NULL").select("metric", "value"), "percentiles")
+    found = exact_percentiles(known, PERCENTILES)
+    return found.groupBy("metric").agg(*(
+        F.max(F.when(F.col("share") == p, F.col("value"))).alias(f"p{int(p * 100)}") for p in PERCENTILES))
 
 
 # Points of the calibrated ladders: (P75, P50, P25, P10) steps and the fallback.

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
-from sitepulse.operators import (approx, calibration, closing, graph, history, learn, metrics, model, projection, quality,
-                                 reports, schedule, scoring, timeseries)
+from sitepulse.operators import (approx, calibration, claims, closing, cube, graph, history, learn, metrics, model, projection,
+                                 quality, reports, schedule, scoring, timeseries)
 from sitepulse.plans import portfolio
 from sitepulse.sources import sinks, storage
 from sitepulse.sources.feeds import load_feeds, read_feed
-from sitepulse.streaming import streams
+from sitepulse.streaming import issues, streams
 
 
 def _feeds(spark: SparkSession, feeds_dir: str):
@@ -265,6 +265,21 @@ def issue_closing_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
                                        _feed(spark, feeds_dir, "issue_status_history"))
 
 
+def weather_extension_claims(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return claims.weather_extension_claims(f.tasks, f.task_progress_updates, f.weather_log)
+
+
+def earned_value_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return claims.earned_value_report(f.projects, f.tasks, f.task_progress_updates)
+
+
+def delay_reason_cube(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = _feeds(spark, feeds_dir)
+    return cube.delay_reason_cube(f.projects, f.tasks, f.task_progress_updates)
+
+
 # --- Audits ------------------------------------------------------------------------------------
 
 def source_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -522,6 +537,14 @@ def project_risk_live(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return streams.project_risk_live(spark, feeds_dir)
 
 
+def issue_burst_stream(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return issues.issue_burst_stream(spark, feeds_dir)
+
+
+def issue_blocking_stream(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return issues.issue_blocking_stream(spark, feeds_dir)
+
+
 # --- Score history -----------------------------------------------------------------------------
 
 def project_risk_history(spark: SparkSession, feeds_dir: str) -> DataFrame:

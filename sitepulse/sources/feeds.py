@@ -52,11 +52,14 @@ def check_schema(df: DataFrame, schema: T.StructType, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_feed(spark: SparkSession, name: str, root: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, name: str, root: str, fmt: str = "parquet", strict: bool = False,
+              line_breaks: bool = True) -> DataFrame:
     """Load one feed as a typed DataFrame.
 
     ``strict`` refuses a Parquet feed whose stored types differ from the
-    declared ones instead of casting them.
+    declared ones instead of casting them. CSV files are UTF-8 with a header and the
+    text NULL for missing values. If no text has ``line_breaks``, large ones are read
+    in parts; otherwise each file is one task.
     """
     schema = (schemas.FEEDS | schemas.LOGS)[name]
     path = feed_path(root, name, fmt)
@@ -67,7 +70,7 @@ def read_feed(spark: SparkSession, name: str, root: str, fmt: str = "parquet", s
         return conform(raw, schema)
     if fmt == "csv":
         raw = spark.read.csv(path, header=True, inferSchema=False, nullValue="NULL",
-                             emptyValue="", encoding="UTF-8", multiLine=True, escape='"')
+                             emptyValue="", encoding="UTF-8", multiLine=line_breaks, escape='"')
         return conform(raw, schema)
     raise ValueError(f"unsupported feed format: {fmt}")
 

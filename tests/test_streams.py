@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from sitepulse import sql as refsql
 from sitepulse.plans import jobs
 from sitepulse.sources.schemas import FEEDS
-from sitepulse.streaming import streams
+from sitepulse.streaming import issues, streams
 from tests.compare import assert_same, duck
 from tests.conftest import feeds_dir
 
@@ -134,3 +134,31 @@ def test_late_issues_and_reports_count(spark):
         [report(1, "2024-12-02")], [report(2, "2024-12-02")], [report(3, "2024-08-04")]])  # 120 days late
     rows = streams.blocked_reports_weekly_stream(spark, root, max_files=1).collect()
     assert sorted((str(r.week_start), r.reports) for r in rows) == [("2024-07-29", 1), ("2024-12-02", 2)]
+
+
+def test_a_late_issue_merges_two_bursts(spark):
+    issue = lambda number, text, kind="NCR": {"issue_id": number, "project_id": 7, "reported_date": dt.date.fromisoformat(text), "issue_type": kind}
+    root = _feed_in_batches(spark, "issues_ncr_rfi", [
+        [issue(1, "2024-03-01"), issue(2, "2024-03-02"), issue(3, "2024-03-04", " safety")],
+        [issue(4, "2024-03-18"), issue(5, "2024-03-25"), issue(6, "2024-03-26")], [issue(7, "2024-08-01")]])
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = issues.issue_burst_stream(spark, root, out_dir=out, max_files=1).collect()
+    assert sorted((str(r.burst_start), str(r.burst_end), r.issues) for r in rows) == [
+        ("2024-03-01", "2024-03-04", 3), ("2024-03-18", "2024-03-26", 3)]
+    late = _feed_in_batches(spark, "issues_ncr_rfi", [[issue(8, "2024-03-11")]])
+    shutil.copy(os.path.join(late, "issues_ncr_rfi.parquet", "0.parquet"), os.path.join(root, "issues_ncr_rfi.parquet", "late.parquet"))
+    rows = issues.issue_burst_stream(spark, root, out_dir=out, max_files=1).collect()  # goes on where it stopped
+    assert [(str(r.burst_start), str(r.burst_end), r.issues, r.safety_issues) for r in rows] == [("2024-03-01", "2024-03-26", 7, 1)]
+
+
+def test_blocking_issues_after_restart_and_late_reports(spark):
+    """The feeds arrive in four parts, the newest first, with a stop between."""
+    root = feeds_dir("odd")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = "issues_ncr_rfi", "task_progress_updates"
+    files = {name: _split_feed(root, name, 4, work) for name in names}
+    for part in (slice(2, 4), slice(0, 2)):
+        for name in names:
+            _arrive(files[name][part], work, name)
+        result = issues.issue_blocking_stream(spark, os.path.join(work, "incoming"), out_dir=os.path.join(work, "out"), max_files=1)
+    assert_same(result, duck(root), refsql.reference_sql("issue_blocking_stream"))
