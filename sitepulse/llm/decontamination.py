@@ -20,7 +20,7 @@ from sitepulse.llm import words as W
 from sitepulse.llm.tasks import map_arrow
 
 #: Test items sent to the tasks at once, in bytes of text.
-PART_BYTES = 8 << 20
+PART_BYTES = 2 << 20
 
 
 class SuffixAutomaton:

@@ -10,9 +10,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sitepulse.llm import decontamination
 from sitepulse.llm.decontamination import benchmark_passages
 from sitepulse.llm.language_model import score_texts
 from sitepulse.llm.quality_classifier import FactorisationMachine, features, fit_quality, score_quality
@@ -77,7 +79,9 @@ def test_rules_together_spare_good_documents(spark):
     assert [len(r.limits) for r in cutoffs(counts, labels).collect()] == [1]
 
 
-def test_test_items_are_found_as_windows(spark):
+@pytest.mark.parametrize("part", [decontamination.PART_BYTES, 300])
+def test_test_items_are_found_as_windows(spark, monkeypatch, part):
+    monkeypatch.setattr(decontamination, "PART_BYTES", part)  # small parts: every document is scanned several times
     draw = random.Random(9)
     items = {f"i{k}": sentence(draw, n, 30) for k, n in enumerate((40, 25, 13, 14, 5, 1, 0, 30))}
     items |= {"copy": items["i0"], "part": " ".join(items["i1"].split()[:20])}
