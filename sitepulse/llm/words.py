@@ -144,7 +144,9 @@ def spaced_pieces(texts: pa.Array) -> Words:
     before, lead, after = around[at + 1], around[at], around[at + 3]
     visible = (before > 0x20) & (before < 0x7F) | (before >= 0x80) & (lead == 0xC3)
     visible &= (after > 0x20) & (after < 0x7F) | (after >= 0x80) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))
-    start = np.union1d(at[visible], offsets[:-1][np.diff(offsets) > 0])
+    begins = np.zeros(len(data) + 1, bool)
+    begins[at[visible]] = begins[offsets[:-1]] = True
+    start = np.flatnonzero(begins[:-1])
     end = np.append(start[1:], len(data))
     with np.errstate(over="ignore"):
         return Words(data, start, end, np.searchsorted(start, offsets), _hashes(data, start, end), offsets)
