@@ -128,12 +128,17 @@ def split(texts: pa.Array, kind=SPACED) -> Words:
         return Words(data, start, end, first, _hashes(data, start, end), offsets)
 
 
+#: For each byte: 1 for a letter, 2 for punctuation, else 0.
+_KINDS = bytes(1 if chr(c).isalpha() else 2 if 0x20 < c < 0x7F and not chr(c).isalnum() and chr(c) != "|" else 0
+               for c in range(128)) + bytes(128)
+
+
 def spaced_pieces(texts: pa.Array) -> Words:
-    """Whole ``texts`` cut before every single space between two visible characters.
+    """Whole ``texts`` cut before single spaces between visible characters, and between letters and punctuation.
 
-    Each piece but a text's first begins with that space. The byte-level tokenizers of
-    this package's kind always start a token there, so pieces can be encoded apart.
-    Next to characters that may be white space beyond ASCII, nothing is cut.
+    Byte-level tokenizers that split words from punctuation always start a token there,
+    so pieces can be encoded apart. Next to characters that may be white space beyond
+    ASCII nothing is cut, nor before a bar, which may stand in a special token.
     """
     raw, offsets = _joined(texts)
     if not raw:
@@ -146,6 +151,8 @@ def spaced_pieces(texts: pa.Array) -> Words:
     visible &= (after > 0x20) & (after < 0x7F) | (after >= 0x80) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))
     begins = np.zeros(len(data) + 1, bool)
     begins[at[visible]] = begins[offsets[:-1]] = True
+    kinds = np.frombuffer(raw.translate(_KINDS), np.uint8)
+    begins[1:-1] |= (kinds[:-1] == 1) & (kinds[1:] == 2)
     start = np.flatnonzero(begins[:-1])
     end = np.append(start[1:], len(data))
     with np.errstate(over="ignore"):
