@@ -22,7 +22,7 @@ from sitepulse.operators import (approx, calibration, claims, closing, cube, gra
 from sitepulse.plans import portfolio
 from sitepulse.sources import sinks, storage
 from sitepulse.sources.feeds import load_feeds, read_feed
-from sitepulse.streaming import issues, streams
+from sitepulse.streaming import alerts, issues, streams
 
 
 def _feeds(spark: SparkSession, feeds_dir: str):
@@ -545,6 +545,10 @@ def issue_blocking_stream(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return issues.issue_blocking_stream(spark, feeds_dir)
 
 
+def high_risk_alert_stream(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return alerts.high_risk_alert_stream(spark, feeds_dir)
+
+
 # --- Score history -----------------------------------------------------------------------------
 
 def project_risk_history(spark: SparkSession, feeds_dir: str) -> DataFrame:

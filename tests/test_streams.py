@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from sitepulse import sql as refsql
 from sitepulse.plans import jobs
 from sitepulse.sources.schemas import FEEDS
-from sitepulse.streaming import issues, streams
+from sitepulse.streaming import alerts, issues, streams
 from tests.compare import assert_same, duck
 from tests.conftest import feeds_dir
 
@@ -162,3 +162,24 @@ def test_blocking_issues_after_restart_and_late_reports(spark):
             _arrive(files[name][part], work, name)
         result = issues.issue_blocking_stream(spark, os.path.join(work, "incoming"), out_dir=os.path.join(work, "out"), max_files=1)
     assert_same(result, duck(root), refsql.reference_sql("issue_blocking_stream"))
+
+
+def test_high_risk_alerts_after_restart_and_late_rows(spark):
+    """The feeds arrive newest first, in two runs: late rows withdraw alerts, and none is raised twice in a row."""
+    root = feeds_dir("odd")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(work, "out")
+    names = "task_progress_updates", "weather_log", "issue_status_history", "project_end_history"
+    files = {name: _split_feed(root, name, 3, work) for name in names}
+    for name in ("projects", "tasks", "issues_ncr_rfi"):
+        shutil.copy(os.path.join(root, f"{name}.parquet"), os.path.join(work, "incoming"))
+    for part in (slice(1, 3), slice(0, 1)):
+        for name in names:
+            _arrive(files[name][part], work, name)
+        result = alerts.high_risk_alert_stream(spark, os.path.join(work, "incoming"), out_dir=out, max_files=1)
+    assert_same(result, duck(root), refsql.reference_sql("high_risk_alert_stream"))
+    told = {}
+    for r in sorted(spark.read.parquet(os.path.join(out, "notices")).collect(), key=lambda r: r.batch):
+        told.setdefault((r.project_id, r.alert_date), []).append((r.raised, r.risk_score, r.previous_score, r.main_factor))
+    assert any(not raised for notes in told.values() for raised, *_ in notes)
+    assert all(a != b for notes in told.values() for a, b in zip(notes, notes[1:]))
