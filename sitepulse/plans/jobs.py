@@ -4,7 +4,8 @@ Every function takes ``(spark, feeds_dir)``: ``feeds_dir`` holds the six feeds
 as ``<name>.parquet``. Jobs that also write (the star schema, exports,
 rescoring) write under the session's shared folder (see
 ``sitepulse.sources.storage``) unless given ``out_dir``, and return a
-DataFrame describing or reading back what they wrote.
+DataFrame describing or reading back what they wrote. Every run writes a folder of its
+own there and then repoints the published views, so readers never see half a table.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ def clean_progress_updates(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the calendar dimension and read it back."""
-    out = out_dir or os.path.join(storage.job_dir(spark, "calendar"), "dim_date")
+    out = out_dir or os.path.join(storage.run_dir(spark, "calendar"), "dim_date")
     sinks.write_table(model.dim_date(_feed(spark, feeds_dir, "projects")), out)
     return spark.read.parquet(out)
 
@@ -344,7 +345,7 @@ def report_views(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
 
 def star_schema_build(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the feeds, write the seven star tables, publish the views, count the rows written."""
-    out = out_dir or storage.job_dir(spark, "star")
+    out = out_dir or storage.run_dir(spark, "star")
     feeds = load_feeds(spark, feeds_dir, strict=True)
     paths = sinks.write_star(build_star_tables(feeds), out)
     written = {name: sinks.read_table(spark, p) for name, p in paths.items()}
@@ -354,7 +355,7 @@ def star_schema_build(spark: SparkSession, feeds_dir: str, out_dir: str | None =
 
 def project_risk_refresh(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
     """Feeds to the scored 37-column project metrics fact, written as a table and read back."""
-    out = out_dir or storage.job_dir(spark, "project_metrics")
+    out = out_dir or storage.run_dir(spark, "project_metrics")
     sinks.write_table(portfolio.project_metrics_fact(load_feeds(spark, feeds_dir)), out)
     return spark.read.parquet(out)
 
@@ -374,7 +375,7 @@ def rescore_project_metrics(spark: SparkSession, stored: str, out_dir: str | Non
 
 def csv_export(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump every star table to a CSV folder and count the data lines written."""
-    out = out_dir or storage.job_dir(spark, "csv")
+    out = out_dir or storage.run_dir(spark, "csv")
     tables = build_star_tables(load_feeds(spark, feeds_dir))
     paths = sinks.export_csv_tables(tables, out)
     counts = {name: sinks.read_csv_export(spark, paths[name], df.schema) for name, df in tables.items()}
@@ -383,7 +384,7 @@ def csv_export(spark: SparkSession, feeds_dir: str, out_dir: str | None = None)
 
 def report_views_publish(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the star schema and publish the four report views; returns the view catalogue."""
-    out = out_dir or storage.job_dir(spark, "star")
+    out = out_dir or storage.run_dir(spark, "star")
     feeds = load_feeds(spark, feeds_dir, strict=True)
     sinks.write_star(build_star_tables(feeds), out)
     views = report_views(spark, out)

@@ -8,6 +8,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from sitepulse import sql as refsql
 from sitepulse.plans import jobs
@@ -183,3 +184,28 @@ def test_high_risk_alerts_after_restart_and_late_rows(spark):
         told.setdefault((r.project_id, r.alert_date), []).append((r.raised, r.risk_score, r.previous_score, r.main_factor))
     assert any(not raised for notes in told.values() for raised, *_ in notes)
     assert all(a != b for notes in told.values() for a, b in zip(notes, notes[1:]))
+
+
+@pytest.mark.parametrize("name, feed", [("weather_stop_alert_stream", "weather_log"), ("issue_intake_stream", "issues_ncr_rfi")])
+def test_counts_go_on_after_a_stop(spark, name, feed):
+    root = feeds_dir("odd")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = _split_feed(root, feed, 4, work)
+    for part in (slice(2, 4), slice(0, 2)):
+        _arrive(files[part], work, feed)
+        result = getattr(streams, name)(spark, os.path.join(work, "incoming"), out_dir=os.path.join(work, "out"), max_files=1)
+    assert_same(result, duck(root), refsql.reference_sql(name))
+
+
+def test_live_score_goes_on_after_a_stop(spark):
+    root = feeds_dir("odd")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = "task_progress_updates", "issues_ncr_rfi", "weather_log"
+    files = {name: _split_feed(root, name, 2, work) for name in names}
+    for name in ("projects", "tasks"):
+        shutil.copy(os.path.join(root, f"{name}.parquet"), os.path.join(work, "incoming"))
+    for part in (slice(1, 2), slice(0, 1)):
+        for name in names:
+            _arrive(files[name][part], work, name)
+        result = streams.project_risk_live(spark, os.path.join(work, "incoming"), out_dir=os.path.join(work, "out"))
+    assert_same(result, duck(root), refsql.reference_sql("project_risk_live"))
