@@ -49,3 +49,29 @@ def issue_closing_times(issues: DataFrame, changes: DataFrame) -> DataFrame:
     return (daily.withColumn("_left", left).withColumn("_open", open_still).groupBy(*group).agg(
         F.sum("_n").alias("issues"), F.sum("_closed").alias("closed_issues"), F.sum("_reopened").alias("reopened_issues"),
         F.min(F.when((F.col("_closed") > 0) & (F.col("_open") <= 0.5 + 1e-9), F.col("days"))).alias("median_days")))
+
+
+def issue_stop_days(issues: DataFrame, changes: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per issue that was ever open: the days it was, and on how many of them weather stopped work on its site.
+
+    The last status of a day holds from that day until the next change, or the last
+    change in the log. Open spells meet the site's stop days by month: one row per issue
+    and month, with that month's stop days as an array, so long spells on a site with
+    many stops do not multiply.
+    """
+    is_open = L.is_label("new_status", "Open")
+    daily = changes.where(is_open | L.is_label("new_status", "Closed")).groupBy("issue_id", "change_date").agg(
+        F.max(F.struct("change_id", is_open.alias("open")))["open"].alias("open"))
+    watched = F.date_add(changes.select(F.max("change_date")).scalar(), 1)
+    until = F.coalesce(F.lead("change_date").over(Window.partitionBy("issue_id").orderBy("change_date")), watched)
+    spells = daily.withColumn("last", F.date_sub(until, 1)).where("open").select("issue_id", F.col("change_date").alias("first"), "last") \
+        .join(issues.select("issue_id", "project_id"), "issue_id")
+    months = F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH")))
+    stops = weather.where(L.is_label("work_stop_flag", "Y")).groupBy("project_id", F.trunc("date", "month").alias("month")) \
+        .agg(F.collect_set("date").alias("stops"))
+    inside = F.size(F.filter("stops", lambda day: day.between(F.col("first"), F.col("last"))))
+    start, end = F.greatest("first", "month"), F.least("last", F.last_day("month"))
+    return (spells.select("*", months.alias("month")).join(stops, ["project_id", "month"], "left")
+            .groupBy("issue_id", "project_id").agg(
+                F.sum(days_between(end, start) + 1).alias("open_days"),
+                F.sum(F.when(F.col("stops").isNotNull(), inside).otherwise(0)).alias("stop_days")))

@@ -281,6 +281,10 @@ def delay_reason_cube(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return cube.delay_reason_cube(f.projects, f.tasks, f.task_progress_updates)
 
 
+def issue_stop_days(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return closing.issue_stop_days(*(_feed(spark, feeds_dir, name) for name in ("issues_ncr_rfi", "issue_status_history", "weather_log")))
+
+
 # --- Audits ------------------------------------------------------------------------------------
 
 def source_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
