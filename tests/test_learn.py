@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
-from sitepulse.operators import timeseries
+from sitepulse.operators import learn, timeseries
 from sitepulse.plans import jobs
 from sitepulse.sources.feeds import read_feed
 from tests.conftest import feeds_dir
@@ -53,3 +55,27 @@ def test_segmentation_assigns_every_project(spark):
     seg = jobs.project_segmentation(spark, root)
     assert seg.count() == read_feed(spark, "projects", root).count()
     assert seg.where("segment < 0 OR segment >= 4 OR segment_label IS NULL").count() == 0
+
+
+def _made_up_features(spark, rows: list[dict]):
+    """Project features made up for the test: noise around 10 but for the given means."""
+    draw = random.Random(4)
+    table = [(i, row.get("status"), *(abs(draw.gauss(row.get(c, 10), 2)) for c in learn.PROJECT_FEATURES)) for i, row in enumerate(rows)]
+    return spark.createDataFrame(table, "project_id long, current_project_status string, "
+                                 + ", ".join(f"{c} double" for c in learn.PROJECT_FEATURES))
+
+
+def test_segmentation_finds_groups_again(spark):
+    kinds = [{}, {"actual_delay_days": 90}, {"work_stop_days": 80}, {"open_issues": 60}]
+    seg = learn.project_segmentation(_made_up_features(spark, [kinds[i % 4] for i in range(400)])).collect()
+    groups = {(r.project_id % 4, r.segment, r.segment_label) for r in seg}
+    assert len(groups) == 4 and len({segment for _, segment, _ in groups}) == 4
+    assert {kind: label for kind, _, label in groups if kind} == {
+        1: "high actual_delay_days", 2: "high work_stop_days", 3: "high open_issues"}
+
+
+def test_delay_classifier_on_projects_it_has_not_seen(spark):
+    kinds = [{"status": "On Track"}, {"status": " delayed", "actual_delay_days": 12, "open_issues": 12}, {"status": "Critical", "actual_delay_days": 14}]
+    scored = learn.delay_risk_classifier(_made_up_features(spark, [kinds[i * 7 % 3] for i in range(1500)])).collect()
+    held = [(r.p_off_track, int(r.project_id * 7 % 3 > 0)) for r in scored if r.project_id % 10 == 0]
+    assert min(sum(y for _, y in held), sum(1 - y for _, y in held)) >= 40 and auc(held) >= 0.75
