@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 from itertools import islice
-from math import ceil, log2, sqrt
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
