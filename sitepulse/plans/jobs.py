@@ -17,7 +17,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.functions import labels as L
 from sitepulse.operators import (approx, calibration, claims, closing, cube, graph, history, learn, metrics, model, projection,
                                  quality, reports, schedule, scoring, timeseries)
 from sitepulse.plans import portfolio
