@@ -63,8 +63,12 @@ def delay_counts(updates: DataFrame) -> DataFrame:
     dropped before the exact-repeat shuffle.
     """
     known = F.lower(L.trimmed("delay_reason_code")).isin([r.lower() for r in L.DELAY_REASONS])
-    rows = model.distinct_progress(updates.where(known))
-    return rows.groupBy("project_id").agg(
+    return reason_counts(model.distinct_progress(updates.where(known)))
+
+
+def reason_counts(reports: DataFrame) -> DataFrame:
+    """Rows per project citing each known delay reason."""
+    return reports.groupBy("project_id").agg(
         F.count_if(L.is_label("delay_reason_code", "Material Delay")).alias("material_delay_count"),
         F.count_if(L.is_label("delay_reason_code", "Labour Shortage")).alias("labour_shortage_count"),
         F.count_if(L.is_label("delay_reason_code", "Weather Impact")).alias("weather_impact_count"),

@@ -105,9 +105,13 @@ def clean_progress_updates(updates: DataFrame) -> DataFrame:
 
 def fact_task_progress(updates: DataFrame) -> DataFrame:
     """Progress fact: one row per distinct report with variance, velocity and flags."""
-    rows = distinct_progress(updates)
+    return distinct_progress(updates).select(*progress_fact_columns())
+
+
+def progress_fact_columns() -> list[Column | str]:
+    """The progress fact's columns, from those of a raw report."""
     actual, planned = F.col("actual_pct_complete"), F.col("planned_pct_complete")
-    return rows.select(
+    return [
         "update_id", "task_id", "project_id", "update_date", "planned_pct_complete", "actual_pct_complete",
         "actual_start_date",
         parse_finish_date("actual_finish_date").alias("actual_finish_date"),
@@ -119,7 +123,7 @@ def fact_task_progress(updates: DataFrame) -> DataFrame:
         days_between("update_date", "actual_start_date").alias("days_since_start"),
         _flag(actual >= 100).alias("is_completed"),
         _flag(actual < planned).alias("is_delayed"),
-    )
+    ]
 
 
 def fact_issues(issues: DataFrame) -> DataFrame:
