@@ -100,3 +100,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it (local, HDFS or object store)."""
     fs, p = _hadoop(spark, path)
     return fs.exists(p)
+
+
+def numbered_folders(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers n of the folders ``<column>=<n>`` under ``path`` that hold Parquet files, in order."""
+    fs, p = _hadoop(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(p)]
+    numbers = sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{column}="))
+    # only the newest can be one that was cut short
+    while numbers and not fs.globStatus(_hadoop(spark, f"{path}/{column}={numbers[-1]}/*.parquet")[1]):
+        numbers.pop()
+    return numbers

@@ -87,6 +87,7 @@ def high_risk_alert_stream(spark: SparkSession, feeds_dir: str, out_dir: str | N
     """
     base = out_dir or storage.run_dir(spark, "streams", "high_risk_alerts")
     table, notices = os.path.join(base, "facts"), os.path.join(base, "notices")
+    keys = ["kind", "of", "day"]
     reference = [read_feed(spark, name, feeds_dir) for name in ("projects", "tasks", "issues_ncr_rfi")]
 
     def holding(before: int | None = None) -> DataFrame:
@@ -99,7 +100,7 @@ def high_risk_alert_stream(spark: SparkSession, feeds_dir: str, out_dir: str | N
         return last.where("last.raised").select("project_id", "alert_date", *(f"last.{c}" for c in log.columns[2:5]))
 
     def notify(_: DataFrame, number: int) -> None:
-        now = storage.materialize(high_risk_alerts(streams.read_log(spark, table, ["kind", "of", "day"]), *reference), "alerts")
+        now = storage.materialize(high_risk_alerts(streams.read_log(spark, table, keys), *reference), "alerts")
         then = storage.materialize(holding(number), "alerts")
         gone = then.join(now, ["project_id", "alert_date"], "left_anti").withColumn("raised", F.lit(False))
         now.exceptAll(then).withColumn("raised", F.lit(True)).unionByName(gone).coalesce(1) \
@@ -107,5 +108,5 @@ def high_risk_alert_stream(spark: SparkSession, feeds_dir: str, out_dir: str | N
 
     feeds = (streams.read_feed_stream(spark, name, feeds_dir, max_files)
              for name in ("task_progress_updates", "weather_log", "issue_status_history", "project_end_history"))
-    streams.run_to_log(dated_facts(*feeds), table, os.path.join(base, "checkpoint"), on_batch=notify)
+    streams.run_to_log(dated_facts(*feeds), table, os.path.join(base, "checkpoint"), keys, on_batch=notify)
     return holding()

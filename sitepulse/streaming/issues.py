@@ -74,6 +74,6 @@ def issue_blocking_stream(spark: SparkSession, feeds_dir: str, out_dir: str | No
     base = out_dir or storage.run_dir(spark, "streams", "issue_blocking")
     issues, updates = (streams.read_feed_stream(spark, name, feeds_dir, max_files) for name in ("issues_ncr_rfi", "task_progress_updates"))
     table = os.path.join(base, "table")
-    streams.run_to_log(blocking_issues(_task_events(issues, updates)), table, os.path.join(base, "checkpoint"))
+    streams.run_to_log(blocking_issues(_task_events(issues, updates)), table, os.path.join(base, "checkpoint"), ["issue_id"])
     return streams.read_log(spark, table, ["issue_id"]).where("blocked_on IS NOT NULL") \
         .withColumn("days_to_block", days_between("blocked_on", "reported_date"))

@@ -209,3 +209,23 @@ def test_live_score_goes_on_after_a_stop(spark):
             _arrive(files[name][part], work, name)
         result = streams.project_risk_live(spark, os.path.join(work, "incoming"), out_dir=os.path.join(work, "out"))
     assert_same(result, duck(root), refsql.reference_sql("project_risk_live"))
+
+
+def test_reading_a_log_goes_back_to_the_last_whole_batch(spark, monkeypatch):
+    monkeypatch.setattr(streams, "WHOLE_EVERY", 3)
+    root = feeds_dir("odd")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    incoming, out = os.path.join(work, "incoming"), os.path.join(work, "out")
+    files = _split_feed(root, "task_progress_updates", 8, work)
+    for part in (slice(5, 8), slice(0, 5)):
+        _arrive(files[part], work, "task_progress_updates")
+        result = streams.latest_status_stream(spark, incoming, out_dir=out, max_files=1)
+    assert_same(result, duck(root), refsql.reference_sql("latest_status_stream"))
+    read = {os.path.basename(os.path.dirname(f)) for f in result.inputFiles()}
+    assert read == {"batch=6", "batch=7"}
+    # a batch that runs again gives the same table, also one that holds the whole of it
+    again = spark.read.parquet(os.path.join(out, "table", "batch=6")).where("_batch = 6").drop("_batch")
+    before = streams.read_log(spark, os.path.join(out, "table"), ["task_id"]).toPandas()
+    streams.log_batch(spark.createDataFrame(again.toArrow()), 6, os.path.join(out, "table"), ["task_id"])
+    after = streams.read_log(spark, os.path.join(out, "table"), ["task_id"]).toPandas()
+    assert before.sort_values("task_id").reset_index(drop=True).equals(after.sort_values("task_id").reset_index(drop=True))
