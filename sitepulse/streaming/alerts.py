@@ -2,8 +2,9 @@
 
 Four feeds are read as one stream of dated facts: the last report of a task's day, the
 last status of an issue's day, days on which weather stopped work, and revised end
-dates. What counts per fact and day is the stream's state, so order, repeats and
-restarts don't matter. A score only moves on days with facts, so alerts are found
+dates. Facts are logged as they come, and the last word of a day is found when the log
+is read, so order, repeats and restarts don't matter and no task keeps the history in
+memory between batches. A score only moves on days with facts, so alerts are found
 by comparing each such day with the one before.
 """
 
@@ -27,7 +28,7 @@ _INPUTS = ["blocked_tasks_count", "work_stop_days", "open_issues"]
 
 
 def dated_facts(updates: DataFrame, weather: DataFrame, status_changes: DataFrame, end_revisions: DataFrame) -> DataFrame:
-    """(kind, of, day, fact): the last word of each day on every task, issue, weather reading and project end."""
+    """(kind, of, day, fact): what was said on a day about a task, issue, weather reading or project end."""
     def facts(kind: str, df: DataFrame, of: str, day: str, number: str, project: F.Column, on: F.Column, end: F.Column) -> DataFrame:
         fact = F.struct(F.col(number).alias("number"), project.cast("long").alias("project_id"), on.alias("on"), end.alias("end"))
         return df.select(F.lit(kind).alias("kind"), F.col(of).alias("of"), F.col(day).alias("day"), fact.alias("fact"))
@@ -40,8 +41,12 @@ def dated_facts(updates: DataFrame, weather: DataFrame, status_changes: DataFram
             .unionByName(facts("issue", status_changes.where(is_open | L.is_label("new_status", "Closed")), "issue_id", "change_date",
                                "change_id", none, is_open, no_date))
             .unionByName(facts("end", end_revisions, "project_id", "revision_date", "revision_id", F.col("project_id"), F.lit(True),
-                               F.col("revised_end_date")))
-            .groupBy("kind", "of", "day").agg(F.max("fact").alias("fact")))
+                               F.col("revised_end_date"))))
+
+
+def last_words(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The last word of each day, whichever batch brought it. What is said of one thing stays together."""
+    return log.repartition("kind", "of").groupBy(*keys).agg(F.max("fact").alias("fact"), F.max("_batch").alias("_batch"))
 
 
 def high_risk_alerts(facts: DataFrame, projects: DataFrame, tasks: DataFrame, issues: DataFrame) -> DataFrame:
@@ -100,13 +105,13 @@ def high_risk_alert_stream(spark: SparkSession, feeds_dir: str, out_dir: str | N
         return last.where("last.raised").select("project_id", "alert_date", *(f"last.{c}" for c in log.columns[2:5]))
 
     def notify(_: DataFrame, number: int) -> None:
-        now = storage.materialize(high_risk_alerts(streams.read_log(spark, table, keys), *reference), "alerts")
+        now = storage.materialize(high_risk_alerts(streams.read_log(spark, table, keys, last_words), *reference), "alerts")
         then = storage.materialize(holding(number), "alerts")
         gone = then.join(now, ["project_id", "alert_date"], "left_anti").withColumn("raised", F.lit(False))
-        now.exceptAll(then).withColumn("raised", F.lit(True)).unionByName(gone).coalesce(1) \
+        now.exceptAll(then).withColumn("raised", F.lit(True)).unionByName(gone) \
             .write.mode("overwrite").parquet(os.path.join(notices, f"batch={number}"))
 
     feeds = (streams.read_feed_stream(spark, name, feeds_dir, max_files)
              for name in ("task_progress_updates", "weather_log", "issue_status_history", "project_end_history"))
-    streams.run_to_log(dated_facts(*feeds), table, os.path.join(base, "checkpoint"), keys, on_batch=notify)
+    streams.run_to_log(dated_facts(*feeds), table, os.path.join(base, "checkpoint"), keys, on_batch=notify, current=last_words)
     return holding()

@@ -179,6 +179,7 @@ def test_high_risk_alerts_after_restart_and_late_rows(spark):
             _arrive(files[name][part], work, name)
         result = alerts.high_risk_alert_stream(spark, os.path.join(work, "incoming"), out_dir=out, max_files=1)
     assert_same(result, duck(root), refsql.reference_sql("high_risk_alert_stream"))
+    assert not os.path.exists(os.path.join(out, "checkpoint", "state"))  # no task keeps all facts in memory
     told = {}
     for r in sorted(spark.read.parquet(os.path.join(out, "notices")).collect(), key=lambda r: r.batch):
         told.setdefault((r.project_id, r.alert_date), []).append((r.raised, r.risk_score, r.previous_score, r.main_factor))
