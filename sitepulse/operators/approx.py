@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sitepulse.functions import labels as L
 from sitepulse.functions.ordering import rank_within_groups
 from sitepulse.operators import model, timeseries
+from sitepulse.sources import storage
 
 
 def approx_tasks_by_reason(updates: DataFrame, log_entries: int = 14) -> DataFrame:
@@ -71,20 +72,23 @@ def sampled_report_audit(updates: DataFrame, fraction: float = 0.01, seed: int =
     to a key range expected to hold a few standard deviations more than the
     quota; a project that falls short keeps all its rows as candidates. The
     survivors are ranked with a skew-safe distributed rank.
+
+    Repeats have equal keys, so they are told apart among the candidates alone. The
+    quotas are stored first: a table known to be small is sent to the reports.
     """
-    rows = model.distinct_progress(updates)
-    keyed = rows.withColumn("_u", F.xxhash64(F.lit(seed), *model.PROGRESS_COLUMNS))
-    sizes = rows.groupBy("project_id").agg(F.count(F.lit(1)).alias("_n"))
+    keyed = updates.select(*model.PROGRESS_COLUMNS, F.xxhash64(F.lit(seed), *model.PROGRESS_COLUMNS).alias("_u"))
+    sizes = model.distinct_progress(updates).groupBy("project_id").agg(F.count(F.lit(1)).alias("_n"))
     quota = F.greatest(F.lit(1), F.floor(F.col("_n") * fraction + 0.5)).cast("long")
     target = F.least(F.lit(1.0), (quota + 5 * F.sqrt(quota) + 10) / F.col("_n"))
-    plan = sizes.select("project_id", quota.alias("_k"), target.alias("_p"))
+    plan = storage.materialize(sizes.select("project_id", quota.alias("_k"), target.alias("_p")), "sample")
     # xxhash64 is uniform over signed 64-bit integers; map it to [0, 1).
     unit = (F.col("_u").cast("double") / F.lit(2.0 ** 64)) + F.lit(0.5)
     with_plan = keyed.join(plan, "project_id")
-    candidates = with_plan.where(unit < F.col("_p"))
+    candidates = storage.materialize(with_plan.where(unit < F.col("_p")).dropDuplicates(), "sample")
     drawn = candidates.groupBy("project_id").agg(F.count(F.lit(1)).alias("_c"))
-    short = plan.join(drawn, "project_id", "left").where(F.coalesce("_c", F.lit(0)) < F.col("_k")).select("project_id")
+    short = storage.materialize(
+        plan.join(drawn, "project_id", "left").where(F.coalesce("_c", F.lit(0)) < F.col("_k")).select("project_id"), "sample")
     pool = candidates.join(short, "project_id", "left_anti").unionByName(
-        with_plan.join(short, "project_id", "left_semi"))
+        with_plan.join(short, "project_id", "left_semi").dropDuplicates())
     ranked = rank_within_groups(pool, "project_id", ["_u", "update_id"], "_rank")
     return ranked.where(F.col("_rank") <= F.col("_k")).select(*SAMPLE_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -97,3 +98,11 @@ def test_sequential_ids_are_dense(spark):
     df = spark.createDataFrame([(c,) for c in ["b", "a", "Zeta", "é", "c", "A"]], "code string")
     got = [(r.i, r.code) for r in sequential_ids(df, ["code"], "i", partitions=3).orderBy("i").collect()]
     assert got == list(enumerate(sorted(["b", "a", "Zeta", "é", "c", "A"]), start=1))
+
+
+def test_sampling_reads_the_reports_once_the_quotas_are_known(spark, monkeypatch):
+    pools = []
+    monkeypatch.setattr(approx, "rank_within_groups", lambda pool, *args: pools.append(pool) or rank_within_groups(pool, *args))
+    jobs.sampled_report_audit(spark, feeds_dir("odd"))
+    plan = pools[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"remarks#\d+\] parquet", plan)) <= 1
