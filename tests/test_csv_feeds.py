@@ -40,3 +40,12 @@ def test_exact_percentiles_of_skewed_values(spark):
     got = {(r.metric, r.share): r.value for r in calibration.exact_percentiles(long, (0.1, 0.5, 0.75, 1.0)).collect()}
     plain = {r.metric: r.p for r in long.groupBy("metric").agg(F.percentile("value", [0.1, 0.5, 0.75, 1.0]).alias("p")).collect()}
     assert got == pytest.approx({(m, s): v for m, vs in plain.items() for s, v in zip((0.1, 0.5, 0.75, 1.0), vs)}, rel=1e-12)
+
+
+def test_csv_files_are_cut_so_that_tasks_can_share_them(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 1000)
+    feed = read_feed(spark, "weather_log", feeds_dir("sf0.01"))
+    sinks.export_csv(feed.coalesce(1), os.path.join(scratch_dir, "cut", "weather_log"))
+    back = read_feed(spark, "weather_log", os.path.join(scratch_dir, "cut"), fmt="csv")
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) <= 1000 < sum(sizes) == feed.count() and back.exceptAll(feed).count() == 0
