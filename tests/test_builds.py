@@ -202,3 +202,12 @@ def test_label_tables_are_consistent():
     from sitepulse.operators.quality import LABEL_RULES
     assert set(L.REASON_CATEGORIES) == set(L.DELAY_REASONS)
     assert set(schemas.FEEDS) == set(LABEL_RULES)
+
+
+@pytest.mark.parametrize("name", ["csv_export"])
+def test_tasks_do_not_hold_all_reports_they_read(spark, name):
+    """Repeats are looked for after the reports are dealt out, not before."""
+    root = feeds_dir("odd")
+    df = jobs.build_star_tables(feeds_mod.load_feeds(spark, root))["fact_task_progress"] if name == "csv_export" else getattr(jobs, name)(spark, root)
+    before_the_first_shuffle = df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "FileScan" in before_the_first_shuffle and "Aggregate" not in before_the_first_shuffle
