@@ -204,7 +204,7 @@ def test_label_tables_are_consistent():
     assert set(schemas.FEEDS) == set(LABEL_RULES)
 
 
-@pytest.mark.parametrize("name", ["csv_export", "fact_task_progress", "preview_progress", "progress_regressions"])
+@pytest.mark.parametrize("name", ["csv_export", "fact_task_progress", "preview_progress", "progress_regressions", "stalled_tasks"])
 def test_tasks_do_not_hold_all_reports_they_read(spark, name):
     """Repeats are looked for after the reports are dealt out, not before."""
     root = feeds_dir("odd")
