@@ -4,7 +4,8 @@ A project's network can hold a large share of all tasks, so nothing here groups
 project into one task. All algorithms are passes of :mod:`sitepulse.operators.network`
 over blocks of tasks: longest paths for depth, critical path and float (tasks on or
 after a cycle get no value), least labels for strongly connected components, and sets
-of bits for downstream reach.
+of bits for downstream reach. Tables with a row per task are joined by merging: a few
+bytes a row, they look small enough to send whole to every executor, and are not.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def finish_to_start(tasks: DataFrame, dependencies: DataFrame) -> DataFrame:
     pred = tasks.select(F.col("task_id").alias("src"), F.col("project_id").alias("_ps"))
     return (fs.select(F.col("predecessor_task_id").alias("src"), F.col("task_id").alias("dst"),
                       F.coalesce(F.col("lag_days"), F.lit(0)).cast("long").alias("lag"))
-            .join(succ, "dst").join(pred, "src").where(F.col("_pd") == F.col("_ps"))
+            .join(succ.hint("merge"), "dst").join(pred.hint("merge"), "src").where(F.col("_pd") == F.col("_ps"))
             .select("src", "dst", "lag", F.col("_pd").alias("project_id")))
 
 
@@ -71,7 +72,7 @@ def dependency_critical_path(tasks: DataFrame, dependencies: DataFrame) -> DataF
     t = tasks.select(F.col("task_id").alias("id"), "project_id",
                      F.coalesce(F.col("planned_duration_days"), F.lit(0)).cast("long").alias("weight"))
     e = finish_to_start(tasks, dependencies)
-    peeled = peel(t.select("id", "weight"), e).join(t.select("id", "project_id"), "id")
+    peeled = peel(t.select("id", "weight"), e).join(t.select("id", "project_id").hint("merge"), "id")
     per_project = peeled.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("tasks"),
         (F.count_if(~F.col("resolved")) > 0).alias("has_cycle"),

@@ -41,7 +41,7 @@ class Blocks:
         self.count = nodes.count() // BLOCK_NODES + 1
         self.nodes = self.scratch.save("nodes", nodes.repartitionByRange(self.count, "id")
                                        .withColumn("block", F.spark_partition_id()))
-        ends = self.nodes.select("id", "block")
+        ends = self.nodes.select("id", "block").hint("merge")  # too many nodes to send them all to every executor
         lag = F.col("lag").cast("double") if "lag" in links.columns else F.lit(0.0)
         self.links = self.scratch.save("links", (
             links.select("src", "dst", lag.alias("lag"))
@@ -144,7 +144,7 @@ def settle(blocks: Blocks, width: int = 1, parts: int = 1, spans: Callable | Non
     """
     waits = blocks.links.groupBy("dst").agg(F.count(F.lit(1)).alias("waits"))
     none = F.lit(None).cast("array<double>")
-    state = (blocks.nodes.join(waits, F.col("id") == F.col("dst"), "left").select(
+    state = (blocks.nodes.join(waits.hint("merge"), F.col("id") == F.col("dst"), "left").select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"), "block", "id",
         F.col("weight").cast("double"), F.col("base").cast("double"), "told",
         F.coalesce("waits", F.lit(0)).cast("long").alias("waits"), none.alias("best"), none.alias("value"), F.lit(False).alias("done")))

@@ -7,6 +7,7 @@ import pytest
 
 from sitepulse.operators import graph, model, network
 from sitepulse.sources import schemas
+from sitepulse.sources.feeds import read_feed
 from tests import graph_brute
 from tests.conftest import feeds_dir
 
@@ -123,3 +124,12 @@ def test_blocked_downstream_on_feed(spark):
         r = graph_brute.reach(fwd, b) - {b}
         assert got[b] == (len(r), len(r & crit)), b
     assert set(got) == set(blocked)
+
+
+def test_feed_tables_with_a_row_per_task_are_not_sent_whole(spark):
+    root = feeds_dir("sf0.01")
+    links = graph.finish_to_start(*(read_feed(spark, name, root) for name in ("tasks", "task_dependencies")))
+    found = graph.dependency_critical_path(*(read_feed(spark, name, root) for name in ("tasks", "task_dependencies")))
+    for df in (links, found):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
