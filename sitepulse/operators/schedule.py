@@ -49,13 +49,13 @@ def task_float(tasks: DataFrame, dependencies: DataFrame) -> DataFrame:
     nodes = tasks.select(F.col("task_id").alias("id"), "project_id", days.alias("weight"), F.lit(0).alias("base"),
                          F.lit(True).alias("told"))
     forward = network.settle(network.Blocks(nodes, links)).select("id", F.get("value", F.lit(0)).cast("long").alias("early_finish"))
-    early = storage.materialize(nodes.join(forward, "id"), "schedule")
+    early = storage.materialize(nodes.join(forward.hint("merge"), "id"), "schedule")
     length = early.groupBy("project_id").agg(F.max("early_finish").alias("length"))
     reversed_links = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "lag")
     last = early.join(length, early["project_id"].eqNullSafe(length["project_id"])).select("id", "weight", (-F.col("length")).alias("base"), "told")
     backward = network.settle(network.Blocks(last, reversed_links)).select("id", (-F.get("value", F.lit(0))).cast("long").alias("late_start"))
     start = F.col("early_finish") - F.col("weight")
-    return (early.join(backward, "id").join(circular.withColumn("circular", F.lit(True)), "id", "left")
+    return (early.join(backward.hint("merge"), "id").join(circular.withColumn("circular", F.lit(True)), "id", "left")
             .select(F.col("id").alias("task_id"), "project_id", start.alias("early_start"), "late_start",
                     (F.col("late_start") - start).alias("total_float"), F.coalesce("circular", F.lit(False)).alias("in_cycle")))
 

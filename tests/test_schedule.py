@@ -115,3 +115,8 @@ def test_forecast_on_feed(spark):
     done = set(status[status == "completed"].index)
     open_tasks = t[~t.task_id.isin(done)].groupby("project_id").size()
     assert {p: r.unfinished_tasks for p, r in rows.items()} == {int(p): n for p, n in open_tasks.items() if p in set(_read("projects").project_id)}
+
+
+def test_tasks_are_not_sent_whole_for_their_float(spark):
+    plan = jobs.task_float(spark, feeds_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
