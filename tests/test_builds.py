@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitepulse.functions import labels as L
-from sitepulse.operators import model
+from sitepulse.operators import model, quality
 from sitepulse.plans import jobs, portfolio
 from sitepulse.sources import feeds as feeds_mod
 from sitepulse.sources import schemas, sinks
@@ -211,3 +211,14 @@ def test_tasks_do_not_hold_all_reports_they_read(spark, name):
     df = jobs.build_star_tables(feeds_mod.load_feeds(spark, root))["fact_task_progress"] if name == "csv_export" else getattr(jobs, name)(spark, root)
     before_the_first_shuffle = df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
     assert "FileScan" in before_the_first_shuffle and "Aggregate" not in before_the_first_shuffle
+
+
+def test_rows_are_shuffled_whole_once_for_validation(spark):
+    """The last two made-up issues only differ in which value is missing."""
+    none = [None] * (len(schemas.FEEDS["issues_ncr_rfi"]) - 1)
+    rows = [(1, *none), (1, *none), (2, 7, *none[1:]), (2, None, 7, *none[2:])]
+    feed = spark.createDataFrame(rows, schemas.FEEDS["issues_ncr_rfi"])
+    found = quality.validate_feed("issues_ncr_rfi", feed, spark.createDataFrame([(7,)], "project_id long"), feed)
+    assert sorted((r.issue_id, r["_n"], r.rules) for r in found.collect()) == [(1, 2, []), (2, 1, ["key_conflict"]), (2, 1, ["key_conflict"])]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert len(re.findall(r"Exchange hashpartitioning\(issue_id", plan)) == 1
