@@ -222,3 +222,13 @@ def test_rows_are_shuffled_whole_once_for_validation(spark):
     assert sorted((r.issue_id, r["_n"], r.rules) for r in found.collect()) == [(1, 2, []), (2, 1, ["key_conflict"]), (2, 1, ["key_conflict"])]
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert len(re.findall(r"Exchange hashpartitioning\(issue_id", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["fact_task_progress"])
+def test_more_reports_are_dealt_to_more_tasks(spark, monkeypatch, name):
+    """What one task holds does not grow with the feed."""
+    root = feeds_dir("odd")
+    monkeypatch.setattr(model, "FEW_REPORTS", 100)
+    shares = feeds_mod.read_feed(spark, "task_progress_updates", root).count() // 100
+    plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert f", {min(200, shares)}), REPARTITION_BY_NUM" in plan
