@@ -224,7 +224,7 @@ def test_rows_are_shuffled_whole_once_for_validation(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(issue_id", plan)) == 1
 
 
-@pytest.mark.parametrize("name", ["fact_task_progress"])
+@pytest.mark.parametrize("name", ["fact_task_progress", "preview_progress"])
 def test_more_reports_are_dealt_to_more_tasks(spark, monkeypatch, name):
     """What one task holds does not grow with the feed."""
     root = feeds_dir("odd")
