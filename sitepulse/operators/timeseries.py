@@ -40,7 +40,7 @@ def task_completion_slippage(tasks: DataFrame, updates: DataFrame) -> DataFrame:
 
 def progress_regressions(updates: DataFrame) -> DataFrame:
     """Reports whose actual progress fell below the task's previous report."""
-    rows = model.distinct_progress(updates)
+    rows = model.distinct_progress(updates, by=["task_id"])
     w = Window.partitionBy("task_id").orderBy(*_report_order())
     prev = rows.withColumn("previous_pct", F.lag("actual_pct_complete").over(w))
     hit = prev.where(F.col("previous_pct").isNotNull() & F.col("actual_pct_complete").isNotNull()
