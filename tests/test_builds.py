@@ -224,7 +224,7 @@ def test_rows_are_shuffled_whole_once_for_validation(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(issue_id", plan)) == 1
 
 
-@pytest.mark.parametrize("name", ["fact_task_progress", "preview_progress", "progress_regressions"])
+@pytest.mark.parametrize("name", ["fact_task_progress", "preview_progress", "progress_regressions", "stalled_tasks"])
 def test_more_reports_are_dealt_to_more_tasks(spark, monkeypatch, name):
     """What one task holds does not grow with the feed."""
     root = feeds_dir("odd")
@@ -234,7 +234,7 @@ def test_more_reports_are_dealt_to_more_tasks(spark, monkeypatch, name):
     assert f", {min(200, shares)}), REPARTITION_BY_NUM" in plan
 
 
-@pytest.mark.parametrize("name", ["progress_regressions"])
+@pytest.mark.parametrize("name", ["progress_regressions", "stalled_tasks"])
 def test_reports_of_a_task_are_shuffled_once(spark, name):
     plan = getattr(jobs, name)(spark, feeds_dir("odd"))._jdf.queryExecution().executedPlan().toString()
     assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning(task_id") == plan.count("Exchange ") == 1
