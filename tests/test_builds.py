@@ -235,6 +235,7 @@ def test_more_reports_are_dealt_to_more_tasks(spark, monkeypatch, name):
 
 
 @pytest.mark.parametrize("name", ["progress_regressions", "stalled_tasks"])
-def test_reports_of_a_task_are_shuffled_once(spark, name):
+def test_reports_of_a_task_are_shuffled_once(spark, monkeypatch, name):
+    monkeypatch.setattr(model, "FEW_REPORTS", 100)
     plan = getattr(jobs, name)(spark, feeds_dir("odd"))._jdf.queryExecution().executedPlan().toString()
-    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning(task_id") == plan.count("Exchange ") == 1
+    assert plan.count("Exchange hashpartitioning(task_id") == plan.count("Exchange ") == 1
