@@ -8,7 +8,9 @@ at most about ``BLOCK_NODES`` nodes, however large the network or one project in
 What each job finds is written to the session's shared folder, so a lost executor
 repeats one job.
 
-Values are arrays, so one pass can carry many of them per node.
+Values are arrays, so one pass can carry many of them per node. An empty array stands for
+no value: for every NULL among arrays, Spark goes through all rows of a batch again when it
+hands them to Python.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,19 +63,24 @@ class Blocks:
         self.cross = self.links.where("of <> to").select(F.col("to").alias("block"), "src", "dst", "lag")
 
 
+def _filled(column: pa.ChunkedArray) -> np.ndarray:
+    """Which arrays of a column have entries."""
+    return pc.list_value_length(column).to_numpy() > 0
+
+
 def _matrix(column: pa.ChunkedArray, width: int, kind: type, missing: float) -> np.ndarray:
-    """A column of arrays as rows of a matrix; NULL gives a row of ``missing``."""
-    there = column.is_valid().to_numpy()
+    """A column of arrays as rows of a matrix; an empty one gives a row of ``missing``."""
+    there = _filled(column)
     out = np.full((len(there), width), missing, kind)
     if there.any():
-        out[there] = column.combine_chunks().drop_null().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        out[there] = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
     return out
 
 
 def _arrays(rows: np.ndarray, shown: np.ndarray) -> pa.Array:
-    """Rows of a matrix as arrays, NULL where not ``shown``."""
+    """Rows of a matrix as arrays, empty where not ``shown``."""
     ends = np.concatenate([[0], np.cumsum(np.where(shown, rows.shape[1], 0))]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows[shown].ravel()), mask=pa.array(~shown))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows[shown].ravel()))
 
 
 class _Links:
@@ -109,7 +117,7 @@ def _settle(width: int, spans: Callable | None):
         ids, weight, waits = (nodes.column(c).to_numpy() for c in ("id", "weight", "waits"))
         waits, base = waits.copy(), nodes.column("base").to_numpy()
         best = np.maximum(_matrix(nodes.column("best"), width, float, -np.inf), base[:, None])
-        sent = links.column("value").is_valid().to_numpy()
+        sent = _filled(links.column("value"))
         arrived = links.filter(pa.array(sent))
         inside = links.filter(pa.array(~sent))
         at = np.searchsorted(ids, arrived.column("dst").to_numpy())
@@ -143,7 +151,7 @@ def settle(blocks: Blocks, width: int = 1, parts: int = 1, spans: Callable | Non
     part, and it returns what each entry of a node adds. All parts are worked out apart.
     """
     waits = blocks.links.groupBy("dst").agg(F.count(F.lit(1)).alias("waits"))
-    none = F.lit(None).cast("array<double>")
+    none = F.array().cast("array<double>")
     state = (blocks.nodes.join(waits.hint("merge"), F.col("id") == F.col("dst"), "left").select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"), "block", "id",
         F.col("weight").cast("double"), F.col("base").cast("double"), "told",

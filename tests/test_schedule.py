@@ -120,3 +120,25 @@ def test_forecast_on_feed(spark):
 def test_tasks_are_not_sent_whole_for_their_float(spark):
     plan = jobs.task_float(spark, feeds_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan
+
+
+def test_no_array_is_null_where_python_reads_it(spark, monkeypatch):
+    """Spark takes time with the square of a batch to hand over NULLs among arrays."""
+    settle = network._settle
+
+    def checked(width, spans):
+        run = settle(width, spans)
+
+        def without_nulls(nodes, links):
+            assert not any(column.null_count for table in (nodes, links) for column in table.columns)
+            return run(nodes, links)
+        return without_nulls
+
+    monkeypatch.setattr(network, "_settle", checked)
+    monkeypatch.setattr(network, "BLOCK_NODES", 3)
+    nodes = spark.range(1, 10).selectExpr("id", "2 AS weight", "0 AS base", "id <> 3 AS told")
+    links = spark.createDataFrame([(i, i + 1, 1) for i in range(1, 9)] + [(8, 7, 0)], "src long, dst long, lag long")
+    found = {r.id: (r.value, r.done) for r in network.settle(network.Blocks(nodes, links)).collect()}
+    across = found.pop(3)  # has a value only if another block needs it
+    assert across in (([8.0], True), ([], True))
+    assert found == {i: ([3.0 * i - 1], True) if i < 7 else ([], False) for i in range(1, 10) if i != 3}
