@@ -141,10 +141,11 @@ SEGMENT_FEATURES = ["actual_delay_days", "blocked_pct", "work_stop_days", "open_
                     "material_delay_count", "severe_weather_days"]
 
 
-def project_segmentation(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def project_segmentation(features: DataFrame, k: int = 4, seed: int = 7, starts: int = 5) -> DataFrame:
     """Behavioural segments of projects: k-means on standardised delay, blocking, weather and issue metrics.
 
-    Each segment is labelled by the feature it most exceeds the portfolio on.
+    Each segment is labelled by the feature it most exceeds the portfolio on. One start of
+    k-means may split a group and merge two others, so the closest of several ``starts`` is taken.
     """
     data = storage.materialize(features.withColumn(
         "blocked_pct", F.when(F.col("total_tasks") > 0, 100.0 * F.col("blocked_tasks_count") / F.col("total_tasks"))),
@@ -154,13 +155,13 @@ def project_segmentation(features: DataFrame, k: int = 4, seed: int = 7) -> Data
         Imputer(inputCols=SEGMENT_FEATURES, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
     ])
-    fitted = pipeline.fit(data)
-    scored = fitted.transform(data)
-    centers = fitted.stages[-1].clusterCenters()
+    scaled = pipeline.fit(data).transform(data)
+    fitted = [KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed + i).fit(scaled) for i in range(starts)]
+    best = min(fitted, key=lambda m: round(m.summary.trainingCost, 6))  # equal ones differ in the last digits
+    scored = best.transform(scaled)
     names = []
-    for c in centers:
+    for c in best.clusterCenters():
         top = max(range(len(SEGMENT_FEATURES)), key=lambda i: c[i])
         names.append(f"high {SEGMENT_FEATURES[top]}" if c[top] > 0.5 else "typical")
     label = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("segment") + 1)
